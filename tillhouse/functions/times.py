@@ -18,12 +18,19 @@ SEASONS = (("Spring", (3, 4, 5)), ("Summer", (6, 7, 8)), ("Fall", (9, 10, 11)),
 
 
 def parse_sale_time(text: Column) -> Column:
-    """timestamp_ntz of a valid sale-time text, else null."""
-    parts = F.split(text, r"[/ :]")
-    ts = F.try_make_timestamp_ntz(
-        parts[2].cast("int"), parts[0].cast("int"), parts[1].cast("int"),
-        parts[3].cast("int"), parts[4].cast("int"), F.lit(0),
-    )
+    """timestamp_ntz of a valid sale-time text, else null.
+
+    The fields are cut out with ``substring_index`` (no second regular
+    expression) once the text is known to match the pattern.
+    """
+    cut = F.substring_index
+    month = cut(text, "/", 1)
+    day = cut(cut(text, "/", 2), "/", -1)
+    year = cut(cut(text, " ", 1), "/", -1)
+    hour = cut(cut(text, " ", -1), ":", 1)
+    minute = cut(text, ":", -1)
+    ts = F.try_make_timestamp_ntz(year.cast("int"), month.cast("int"), day.cast("int"),
+                                  hour.cast("int"), minute.cast("int"), F.lit(0))
     return F.when(text.rlike(SALE_TIME_PATTERN), ts)
 
 

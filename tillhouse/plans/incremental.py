@@ -38,6 +38,7 @@ def incremental_load(wh: Warehouse, staged: DataFrame, products: DataFrame,
         log = spark.createDataFrame([(int(x),) for x in step], "load_id int").select(
             "load_id", F.current_timestamp().alias("applied_at"))
         log.write.mode("append").parquet(wh.path("load_log"))
+        wh.written("load_log")
     return results
 
 

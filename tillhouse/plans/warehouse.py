@@ -28,6 +28,7 @@ from tillhouse.operators.fact import (
     FACT_COLUMNS, PARTITION_COLUMN, fact_rows, merge_sales, new_sales,
 )
 from tillhouse.schemas import SALE_KEY
+from tillhouse.sources.feeds import spread
 
 QUARANTINE = StructType(list(schemas.TXN_LINES.fields[:6])
                         + [StructField("reason", schemas.StringType(), True)])
@@ -53,21 +54,28 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        self._absent: set[str] = set()
 
     @classmethod
     def create(cls, spark: SparkSession, root: str) -> "Warehouse":
-        """Create a new, empty warehouse: every table written empty with its schema."""
+        """A new, empty warehouse in a folder that does not exist yet.
+
+        Its tables are written by the first load step (dimensions, then the
+        fact); until then they read as empty tables with their schema.
+        """
         wh = cls(spark, root)
-        for name, schema in SCHEMAS.items():
-            spark.createDataFrame([], schema).write.mode("errorifexists").parquet(wh.path(name))
-        (spark.createDataFrame([], FACT_STORED).write.mode("errorifexists")
-         .partitionBy(PARTITION_COLUMN).parquet(wh.path("fact_sales")))
+        wh._absent = set(SCHEMAS) | {"fact_sales"}
         return wh
 
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def written(self, name: str) -> None:
+        self._absent.discard(name)
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
+        if name in self._absent:
+            return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:
@@ -128,6 +136,7 @@ def _append_new(wh: Warehouse, name: str, incoming: DataFrame) -> int:
     fresh = dims.insert_if_absent(wh.read(name), incoming, key)
     observed = Observation(f"{name}_added")
     fresh.observe(observed, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(wh.path(name))
+    wh.written(name)
     return observed.get["n"]
 
 
@@ -142,14 +151,17 @@ def _write_fact(wh: Warehouse, incoming: DataFrame, insert_only: bool,
     """
     spark = wh.spark
     existing = wh.fact_stored()
-    if existing.isEmpty():
+    if "fact_sales" in wh._absent or existing.isEmpty():
         observed = Observation("fact_inserted")
         (incoming.observe(observed, F.count(F.lit(1)).alias("n"))
+         .hint("rebalance", PARTITION_COLUMN)
          .write.mode("append").partitionBy(PARTITION_COLUMN).parquet(wh.path("fact_sales")))
+        wh.written("fact_sales")
         return observed.get["n"], 0
     if insert_only:
         observed = Observation("fact_inserted")
         (new_sales(existing, incoming).observe(observed, F.count(F.lit(1)).alias("n"))
+         .hint("rebalance", PARTITION_COLUMN)
          .write.mode("append").partitionBy(PARTITION_COLUMN).parquet(wh.path("fact_sales")))
         return observed.get["n"], 0
     # Partitions the merge touches: where matched keys are stored, and where
@@ -164,7 +176,8 @@ def _write_fact(wh: Warehouse, incoming: DataFrame, insert_only: bool,
     observed = Observation("fact_merged")
     (merged.observe(observed, F.count_if(F.col("action") == "insert").alias("ins"),
                     F.count_if(F.col("action") == "update").alias("upd"))
-     .drop("action").write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(staging_path))
+     .drop("action").hint("rebalance", PARTITION_COLUMN)
+     .write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(staging_path))
     counts = observed.get
     staged = spark.read.schema(FACT_STORED).parquet(staging_path)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -185,16 +198,20 @@ def load_lines(wh: Warehouse, lines: DataFrame, products: DataFrame, customers:
     ``insert_only=True`` never changes stored fact rows (streaming loads).
     """
     counts = LoadCounts()
-    classified = classify_lines(lines, products, customers).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = (classify_lines(spread(lines), products, customers)
+                  .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        totals = classified.agg(
-            F.count(F.lit(1)).alias("staged"),
+        # The status counts ride along the quarantine write, which reads every line.
+        status = Observation("line_status")
+        observed = classified.observe(
+            status, F.count(F.lit(1)).alias("staged"),
             F.count_if(F.col("status") == "rejected").alias("rejected"),
             F.count_if(F.col("status") == "unmatched").alias("unmatched"),
-            F.count_if(F.col("status") == "loadable").alias("loadable")).first()
+            F.count_if(F.col("status") == "loadable").alias("loadable"))
+        _append_new(wh, "quarantine", rejected_lines(observed))
+        totals = status.get
         counts.staged, counts.rejected, counts.unmatched = (
             totals["staged"], totals["rejected"], totals["unmatched"])
-        _append_new(wh, "quarantine", rejected_lines(classified))
 
         extra = ["load_id"] if per_load else []
         enriched = (classified.filter(F.col("status") == "loadable")

@@ -2,11 +2,11 @@
 
 from tillhouse.sources.feeds import (
     read_customer_feed, read_feed, read_product_feed, read_product_refresh_feed,
-    read_table, read_txn_lines, write_table,
+    read_table, read_txn_lines, spread, write_table,
 )
 from tillhouse.sources.staging import stage_transactions
 
 __all__ = [
     "read_customer_feed", "read_feed", "read_product_feed", "read_product_refresh_feed",
-    "read_table", "read_txn_lines", "write_table", "stage_transactions",
+    "read_table", "read_txn_lines", "spread", "write_table", "stage_transactions",
 ]

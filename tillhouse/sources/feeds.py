@@ -80,3 +80,17 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a narrow input over the cluster before heavy per-row work.
+
+    A feed delivered as one large Parquet row group is read by a single task;
+    when the input has fewer partitions than the cluster's default
+    parallelism it is repartitioned round-robin.  Inputs made of many files
+    already read in parallel and are returned unchanged, without a shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
