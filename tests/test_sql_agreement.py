@@ -75,6 +75,8 @@ CASES = {
     "incremental_load": (jobs.run_incremental_load, sql.INCREMENTAL_LOAD_SQL, False),
     "load_reconciliation": (jobs.run_load_reconciliation, sql.LOAD_RECONCILIATION_SQL, True),
     "upsert_sales": (jobs.run_upsert_sales, sql.UPSERT_SALES_SQL, False),
+    "frequent_product_sets": (jobs.run_frequent_product_sets, sql.FREQUENT_PRODUCT_SETS_SQL, False),
+    "association_rules": (jobs.run_association_rules, sql.ASSOCIATION_RULES_SQL, False),
 }
 
 

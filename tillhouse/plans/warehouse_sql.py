@@ -448,3 +448,48 @@ SELECT coalesce(e.order_id, l.order_id) AS order_id,
        CASE WHEN l.order_id IS NOT NULL THEN l.total_sale ELSE e.total_sale END AS total_sale
 FROM early e FULL OUTER JOIN late l
   ON e.order_id = l.order_id AND e.product_id = l.product_id AND e.customer_id = l.customer_id"""
+
+# Baskets (distinct products of an order) and every product set of size 2-4
+# contained in at least t = max(5, ceil(0.001 x orders)) baskets.
+FREQUENT_SETS_CTES = WAREHOUSE_CTES + """,
+baskets AS (SELECT DISTINCT order_id, product_id FROM fact_sales),
+thr AS (SELECT greatest(5, CAST(ceil(0.001 * count(DISTINCT order_id)) AS BIGINT)) AS t,
+               count(DISTINCT order_id) AS n_orders FROM baskets),
+singles AS (SELECT product_id, count(*) AS support FROM baskets GROUP BY 1),
+fb AS (SELECT * FROM baskets
+       WHERE product_id IN (SELECT product_id FROM singles WHERE support >= (SELECT t FROM thr))),
+o2 AS (SELECT a.order_id, a.product_id AS p1, b.product_id AS p2
+       FROM fb a JOIN fb b ON a.order_id = b.order_id AND a.product_id < b.product_id),
+s2 AS (SELECT p1, p2, count(*) AS support FROM o2 GROUP BY 1, 2
+       HAVING count(*) >= (SELECT t FROM thr)),
+o3 AS (SELECT o.order_id, o.p1, o.p2, c.product_id AS p3
+       FROM o2 o JOIN s2 USING (p1, p2) JOIN fb c ON c.order_id = o.order_id AND c.product_id > o.p2),
+s3 AS (SELECT p1, p2, p3, count(*) AS support FROM o3 GROUP BY 1, 2, 3
+       HAVING count(*) >= (SELECT t FROM thr)),
+o4 AS (SELECT o.order_id, o.p1, o.p2, o.p3, d.product_id AS p4
+       FROM o3 o JOIN s3 USING (p1, p2, p3)
+       JOIN fb d ON d.order_id = o.order_id AND d.product_id > o.p3),
+s4 AS (SELECT p1, p2, p3, p4, count(*) AS support FROM o4 GROUP BY 1, 2, 3, 4
+       HAVING count(*) >= (SELECT t FROM thr)),
+sets AS (
+  SELECT [p1, p2] AS products, 2 AS set_size, support FROM s2
+  UNION ALL SELECT [p1, p2, p3], 3, support FROM s3
+  UNION ALL SELECT [p1, p2, p3, p4], 4, support FROM s4)
+"""
+
+FREQUENT_PRODUCT_SETS_SQL = FREQUENT_SETS_CTES + "SELECT * FROM sets"
+
+ASSOCIATION_RULES_SQL = FREQUENT_SETS_CTES + """,
+supports AS (
+  SELECT [product_id] AS items, support FROM singles
+  UNION ALL SELECT products, support FROM sets),
+rules AS (
+  SELECT list_filter(s.products, lambda x: x <> y.consequent) AS antecedent, y.consequent, s.support
+  FROM sets s, LATERAL (SELECT unnest(s.products) AS consequent) y)
+SELECT r.antecedent, r.consequent, r.support,
+       CAST(r.support AS DOUBLE) / a.support AS confidence,
+       (CAST(r.support AS DOUBLE) / a.support)
+         / (CAST(c.support AS DOUBLE) / (SELECT n_orders FROM thr)) AS lift
+FROM rules r JOIN supports a ON a.items = r.antecedent
+JOIN singles c ON c.product_id = r.consequent
+WHERE CAST(r.support AS DOUBLE) / a.support >= 0.2"""
