@@ -130,6 +130,21 @@ class LoadCounts:
         return [(n, int(getattr(self, n))) for n in names]
 
 
+def _metrics(observation: Observation, written: DataFrame, names: tuple[str, ...]) -> dict:
+    """Observed counts of a write; zeros when the written rows were empty.
+
+    Spark collects no observed metrics when an empty input is optimised
+    away; only then (checked) are the counts taken as zero.
+    """
+    try:
+        row = observation.get
+        return {n: row[n] for n in names}
+    except Exception:
+        if written.isEmpty():
+            return {n: 0 for n in names}
+        raise
+
+
 def _append_new(wh: Warehouse, name: str, incoming: DataFrame) -> int:
     """Append rows whose key the table lacks; returns how many were added."""
     key = DIM_KEYS.get(name, "ingest_seq")
@@ -137,7 +152,7 @@ def _append_new(wh: Warehouse, name: str, incoming: DataFrame) -> int:
     observed = Observation(f"{name}_added")
     fresh.observe(observed, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(wh.path(name))
     wh.written(name)
-    return observed.get["n"]
+    return _metrics(observed, fresh, ("n",))["n"]
 
 
 def _write_fact(wh: Warehouse, incoming: DataFrame, insert_only: bool,
@@ -157,13 +172,14 @@ def _write_fact(wh: Warehouse, incoming: DataFrame, insert_only: bool,
          .hint("rebalance", PARTITION_COLUMN)
          .write.mode("append").partitionBy(PARTITION_COLUMN).parquet(wh.path("fact_sales")))
         wh.written("fact_sales")
-        return observed.get["n"], 0
+        return _metrics(observed, incoming, ("n",))["n"], 0
     if insert_only:
         observed = Observation("fact_inserted")
-        (new_sales(existing, incoming).observe(observed, F.count(F.lit(1)).alias("n"))
+        fresh = new_sales(existing, incoming)
+        (fresh.observe(observed, F.count(F.lit(1)).alias("n"))
          .hint("rebalance", PARTITION_COLUMN)
          .write.mode("append").partitionBy(PARTITION_COLUMN).parquet(wh.path("fact_sales")))
-        return observed.get["n"], 0
+        return _metrics(observed, fresh, ("n",))["n"], 0
     # Partitions the merge touches: where matched keys are stored, and where
     # new keys go.  At most one value per calendar month comes back.
     located = (incoming.select(*SALE_KEY, F.col(PARTITION_COLUMN).alias("_own"))
@@ -178,7 +194,7 @@ def _write_fact(wh: Warehouse, incoming: DataFrame, insert_only: bool,
                     F.count_if(F.col("action") == "update").alias("upd"))
      .drop("action").hint("rebalance", PARTITION_COLUMN)
      .write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(staging_path))
-    counts = observed.get
+    counts = _metrics(observed, merged, ("ins", "upd"))
     staged = spark.read.schema(FACT_STORED).parquet(staging_path)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION_COLUMN).parquet(wh.path("fact_sales")))
@@ -201,15 +217,13 @@ def load_lines(wh: Warehouse, lines: DataFrame, products: DataFrame, customers:
     classified = (classify_lines(spread(lines), products, customers)
                   .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        # The status counts ride along the quarantine write, which reads every line.
-        status = Observation("line_status")
-        observed = classified.observe(
-            status, F.count(F.lit(1)).alias("staged"),
+        _append_new(wh, "quarantine", rejected_lines(classified))
+        # One pass over the persisted lines for the status counts.
+        totals = classified.agg(
+            F.count(F.lit(1)).alias("staged"),
             F.count_if(F.col("status") == "rejected").alias("rejected"),
             F.count_if(F.col("status") == "unmatched").alias("unmatched"),
-            F.count_if(F.col("status") == "loadable").alias("loadable"))
-        _append_new(wh, "quarantine", rejected_lines(observed))
-        totals = status.get
+            F.count_if(F.col("status") == "loadable").alias("loadable")).first()
         counts.staged, counts.rejected, counts.unmatched = (
             totals["staged"], totals["rejected"], totals["unmatched"])
 
