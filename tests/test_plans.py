@@ -21,9 +21,11 @@ def test_no_python_or_product_joins(spark, small_dir, name):
         assert word not in plan, f"{name}: {word}"
 
 
-def test_year_filter_reaches_the_time_scan(spark, small_dir):
+def test_year_filter_reaches_the_scans(spark, small_dir):
     plan = physical_plan(jobs.run_sales_in_year(spark, small_dir))
     assert "PushedFilters: [IsNotNull(year), EqualTo(year,2019)" in plan
+    assert "PartitionFilters: [isnotnull(sale_month" in plan
+    assert "(sale_month#" in plan and ">= 201901)" in plan and "<= 201912)" in plan
 
 
 def test_reports_read_only_needed_columns(spark, small_dir):

@@ -2,9 +2,10 @@
 
 A fact row is one sale key with the supplier and store of its product,
 ``time_id = order_id`` and the quantity and amount of the kept line.  The
-stored table is partitioned by ``sale_month`` (yyyymm of the sale time of the
-line that first inserted the key); a key never moves partition, so a merge
-rewrites only the partitions its keys live in.
+stored table is partitioned by ``sale_month``: yyyymm of the order's row in the
+time dimension.  That row never changes, so a key never moves partition; a
+merge finds the partitions it touches from its own orders and rewrites only
+those, and reports on one year read only that year's partitions.
 
 Merging a batch into a stored fact: a new key is inserted with all its
 columns; an existing key keeps supplier_id, store_id, time_id (and its
@@ -25,15 +26,35 @@ TAKEN_FROM_INCOMING = ("quantity", "total_sale")
 
 
 def fact_rows(kept: DataFrame) -> DataFrame:
-    """Fact columns (plus the storage partition) of deduplicated enriched rows."""
+    """Fact columns of deduplicated enriched rows."""
     return kept.select(
         "order_id", "product_id", "customer_id", "supplier_id",
-        F.col("order_id").alias("time_id"), "store_id", "quantity", "total_sale",
-        (F.year("sale_ts") * 100 + F.month("sale_ts")).cast("int").alias(PARTITION_COLUMN))
+        F.col("order_id").alias("time_id"), "store_id", "quantity", "total_sale")
 
 
 def fact_sales(kept: DataFrame) -> DataFrame:
-    return fact_rows(kept).select(*FACT_COLUMNS)
+    return fact_rows(kept)
+
+
+def month_key(ts) -> F.Column:
+    """yyyymm of a timestamp, the fact's storage partition value."""
+    return (F.year(ts) * 100 + F.month(ts)).cast("int")
+
+
+def order_months(order_time: DataFrame, dim_time: DataFrame) -> DataFrame:
+    """Partition month of each order of a batch: its stored time row, else its batch time.
+
+    ``order_time`` has (order_id, sale_ts) for the batch's orders; the stored
+    time dimension is first cut down to those orders with a semi-join, so a
+    weekly batch never shuffles the whole dimension.
+    """
+    batch = order_time.select(F.col("order_id").alias("time_id"),
+                              month_key(F.col("sale_ts")).alias("_batch"))
+    stored = (dim_time.join(batch.select("time_id"), "time_id", "left_semi")
+              .select("time_id", (F.col("year") * 100 + F.col("month")).cast("int")
+                      .alias("_stored")))
+    return (batch.join(stored, "time_id", "left")
+            .select("time_id", F.coalesce("_stored", "_batch").alias(PARTITION_COLUMN)))
 
 
 def merge_sales(existing: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import season
+from tillhouse.operators.fact import PARTITION_COLUMN
 
 FACT_ONLY = ("order_id", "product_id", "customer_id", "supplier_id", "time_id", "store_id",
              "quantity", "total_sale")
@@ -27,6 +28,18 @@ def _fact(wh) -> DataFrame:
     return wh.read("fact_sales")
 
 
+def _fact_of_year(wh, year: int) -> DataFrame:
+    """Fact rows that can belong to ``year``: only that year's partitions are read.
+
+    The fact is partitioned by the month of each order's time row, so the
+    partition filter is exact; the join to the time dimension still decides.
+    """
+    if hasattr(wh, "fact_stored"):
+        months = F.col(PARTITION_COLUMN).between(year * 100 + 1, year * 100 + 12)
+        return wh.fact_stored().filter(months).select(*FACT_ONLY)
+    return _fact(wh)
+
+
 def _times(wh, *cols) -> DataFrame:
     return wh.read("dim_time").select("time_id", *cols)
 
@@ -38,7 +51,7 @@ def _money_sum(col: str, alias: str) -> F.Column:
 def sales_in_year(wh, year: int = 2019) -> DataFrame:
     """Fact rows whose order falls in ``year`` (by the time dimension)."""
     in_year = _times(wh, "year").filter(F.col("year") == year).select("time_id")
-    return _fact(wh).join(in_year, "time_id", "left_semi").select(*FACT_ONLY)
+    return _fact_of_year(wh, year).join(in_year, "time_id", "left_semi").select(*FACT_ONLY)
 
 
 def wide_sales(wh) -> DataFrame:
@@ -63,7 +76,7 @@ def top_products(wh, year: int = 2019, k: int = 5) -> DataFrame:
     separate groups.
     """
     in_year = _times(wh, "year", "month", "weekend").filter(F.col("year") == year)
-    groups = (_fact(wh).select("time_id", "product_id", "total_sale")
+    groups = (_fact_of_year(wh, year).select("time_id", "product_id", "total_sale")
               .join(in_year, "time_id")
               .groupBy("product_id", "month", "weekend")
               .agg(_money_sum("total_sale", "revenue")))
@@ -78,7 +91,8 @@ def _by_store_time(wh, time_cols, year=None) -> DataFrame:
     times = _times(wh, *time_cols)
     if year is not None:
         times = times.filter(F.col("year") == year)
-    per_id = (_fact(wh).select("time_id", "store_id", "total_sale")
+    fact = _fact(wh) if year is None else _fact_of_year(wh, year)
+    per_id = (fact.select("time_id", "store_id", "total_sale")
               .join(times, "time_id")
               .groupBy("store_id", *time_cols).agg(F.sum("total_sale").alias("_rev")))
     return per_id.join(wh.read("dim_store"), "store_id")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.functions import parse_price, parse_sale_time
 from tillhouse.operators import baskets, dimensions, enrich, ingest, quality, reports, sketches
-from tillhouse.operators.fact import fact_rows, fact_sales
+from tillhouse.operators.fact import fact_rows, fact_sales, order_months
 from tillhouse.plans.incremental import incremental_load, load_reconciliation
 from tillhouse.plans.warehouse import (
     PARTITION_COLUMN, Warehouse, _write_fact, load_lines,
@@ -331,10 +331,12 @@ def run_upsert_sales(spark, tables_dir, split_load: int = UPSERT_SPLIT_LOAD):
     wh = Warehouse.create(spark, new_run_dir(spark, "upsert"))
     early = f.txn_lines.filter(F.col("load_id") <= split_load)
     load_lines(wh, early, m.products, m.customers)
-    late = f.txn_lines.filter(F.col("load_id") > split_load)
-    kept = enrich.dedup_sales(enrich.enrich(late, m.products, m.customers))
-    _write_fact(wh, fact_rows(kept), insert_only=False,
-                staging_path=new_run_dir(spark, "upsert-staging"))
+    late = enrich.enrich(f.txn_lines.filter(F.col("load_id") > split_load),
+                         m.products, m.customers)
+    months = order_months(dimensions.order_times(late), wh.read("dim_time"))
+    incoming = fact_rows(enrich.dedup_sales(late)).join(months, "time_id")
+    _write_fact(wh, incoming, insert_only=False,
+                staging_path=new_run_dir(spark, "upsert-staging"), months=months)
     return wh.fact()
 
 

@@ -25,7 +25,7 @@ from tillhouse.operators.enrich import (
     ENRICHED_COLUMNS, classify_lines, first_per_key, rejected_lines,
 )
 from tillhouse.operators.fact import (
-    FACT_COLUMNS, PARTITION_COLUMN, fact_rows, merge_sales, new_sales,
+    FACT_COLUMNS, PARTITION_COLUMN, fact_rows, merge_sales, new_sales, order_months,
 )
 from tillhouse.schemas import SALE_KEY
 from tillhouse.sources.feeds import spread
@@ -156,10 +156,12 @@ def _append_new(wh: Warehouse, name: str, incoming: DataFrame) -> int:
 
 
 def _write_fact(wh: Warehouse, incoming: DataFrame, insert_only: bool,
-                staging_path: str) -> tuple[int, int]:
+                staging_path: str, months: DataFrame | None = None) -> tuple[int, int]:
     """Merge fact rows (with ``sale_month``) into the stored fact.
 
-    Returns (inserted, updated).  An update rewrites only the partitions the
+    Returns (inserted, updated).  ``months`` (time_id, sale_month) of the
+    batch's orders, when given, names the touched partitions without
+    recomputing the incoming rows.  An update rewrites only the partitions the
     batch's keys live in: the merged partitions go to ``staging_path`` first
     and then replace those partitions, so the previous fact stays readable
     until the new data is complete.
@@ -180,12 +182,12 @@ def _write_fact(wh: Warehouse, incoming: DataFrame, insert_only: bool,
          .hint("rebalance", PARTITION_COLUMN)
          .write.mode("append").partitionBy(PARTITION_COLUMN).parquet(wh.path("fact_sales")))
         return _metrics(observed, fresh, ("n",))["n"], 0
-    # Partitions the merge touches: where matched keys are stored, and where
-    # new keys go.  At most one value per calendar month comes back.
-    located = (incoming.select(*SALE_KEY, F.col(PARTITION_COLUMN).alias("_own"))
-               .join(existing.select(*SALE_KEY, PARTITION_COLUMN), SALE_KEY, "left")
-               .select(F.coalesce(PARTITION_COLUMN, "_own").alias("m")).distinct())
-    touched = [r["m"] for r in located.collect()]
+    # Partitions the merge touches: the months of the batch's orders (a key's
+    # partition follows its order's stored time).  One value per calendar
+    # month comes back to the driver.
+    source = incoming if months is None else months
+    touched = [r[PARTITION_COLUMN] for r in
+               source.select(PARTITION_COLUMN).distinct().collect()]
     if not touched:
         return 0, 0
     merged = merge_sales(existing.filter(F.col(PARTITION_COLUMN).isin(touched)), incoming)
@@ -233,20 +235,12 @@ def load_lines(wh: Warehouse, lines: DataFrame, products: DataFrame, customers:
         if per_load:
             first_line = F.struct(F.col("load_id").alias("l"), F.col("ingest_seq").alias("s"))
             last_load = F.struct((-F.col("load_id")).alias("l"), F.col("ingest_seq").alias("s"))
-            rest = [c for c in ENRICHED_COLUMNS if c not in SALE_KEY]
-            picked = enriched.groupBy(*SALE_KEY).agg(
-                F.min_by(F.struct(*rest), last_load).alias("_row"),
-                F.min_by("sale_ts", first_line).alias("_first_ts"))
-            kept = picked.select(*SALE_KEY, *[F.col(f"_row.{c}").alias(c) for c in rest],
-                                 "_first_ts")
+            kept = first_per_key(enriched, SALE_KEY, last_load).drop("load_id")
             times = (enriched.groupBy("order_id")
                      .agg(F.min_by("sale_ts", first_line).alias("sale_ts")))
-            # A new key goes to the partition of the line that first brings it.
-            incoming = fact_rows(kept.withColumn("sale_ts", F.col("_first_ts")))
         else:
             kept = first_per_key(enriched, SALE_KEY)
             times = dims.order_times(enriched)
-            incoming = fact_rows(kept)
 
         counts.products_loaded = _append_new(wh, "dim_product", dims.dim_product(products))
         counts.customers_loaded = _append_new(wh, "dim_customer", dims.dim_customer(customers))
@@ -254,8 +248,11 @@ def load_lines(wh: Warehouse, lines: DataFrame, products: DataFrame, customers:
         _append_new(wh, "dim_store", dims.dim_store(products))
         _append_new(wh, "dim_time", dims.dim_time(times))
 
+        # Every batch order now has its stored time row, which fixes its partition.
+        months = order_months(times, wh.read("dim_time"))
+        incoming = fact_rows(kept).join(months, "time_id")
         staging = staging_path or f"{wh.root}/_staging/fact-{uuid.uuid4().hex[:12]}"
-        counts.inserted, counts.updated = _write_fact(wh, incoming, insert_only, staging)
+        counts.inserted, counts.updated = _write_fact(wh, incoming, insert_only, staging, months)
         counts.duplicate = totals["loadable"] - (counts.inserted + counts.updated
                                                  if not insert_only else _kept_count(kept))
     finally:
