@@ -254,3 +254,36 @@ def daily_sales_spikes(wh, factor: int = 2) -> DataFrame:
             .groupBy("product_id", "transaction_date")
             .agg(F.sum("total_sale").alias("total_sale")))
     return _spike_report(wh, _above_factor(days, factor), "decimal(20,2)")
+
+
+def store_daily_revenue(wh) -> DataFrame:
+    """Revenue, orders and sale lines per store name and sale date.
+
+    The date is the order's recorded date.  Orders are counted distinctly per
+    name and day, so an order whose lines sit under two store ids sharing a
+    name counts once.
+    """
+    per_id = (_fact(wh).select("time_id", "store_id", "order_id", "total_sale")
+              .join(_times(wh, "transaction_date"), "time_id")
+              .join(wh.read("dim_store"), "store_id"))
+    return (per_id.groupBy("store_name", "transaction_date")
+            .agg(_money_sum("total_sale", "revenue"),
+                 F.count_distinct("order_id").alias("orders"),
+                 F.count(F.lit(1)).alias("sale_lines"))
+            .orderBy("store_name", "transaction_date"))
+
+
+def customer_purchase_summary(wh) -> DataFrame:
+    """Per customer: orders, sale lines, revenue, and first and last sale date."""
+    per_line = (_fact(wh).select("time_id", "customer_id", "order_id", "total_sale")
+                .join(_times(wh, "transaction_date"), "time_id"))
+    summary = (per_line.groupBy("customer_id")
+               .agg(F.count_distinct("order_id").alias("orders"),
+                    F.count(F.lit(1)).alias("sale_lines"),
+                    _money_sum("total_sale", "revenue"),
+                    F.min("transaction_date").alias("first_sale_date"),
+                    F.max("transaction_date").alias("last_sale_date")))
+    return (summary.join(wh.read("dim_customer").select("customer_id", "customer_name"),
+                         "customer_id")
+            .select("customer_id", "customer_name", "orders", "sale_lines", "revenue",
+                    "first_sale_date", "last_sale_date"))

@@ -34,7 +34,10 @@ def incremental_load(wh: Warehouse, staged: DataFrame, products: DataFrame,
     for i in range(0, len(todo), loads_per_step):
         step = todo[i:i + loads_per_step]
         lines = staged.filter(F.col("load_id").isin(step))
-        results.append(load_lines(wh, lines, products, customers, per_load=True))
+        # Master-data dimensions depend only on the master tables: add their
+        # keys in the first step of the run.
+        results.append(load_lines(wh, lines, products, customers, per_load=True,
+                                  master_dims=(i == 0)))
         log = spark.createDataFrame([(int(x),) for x in step], "load_id int").select(
             "load_id", F.current_timestamp().alias("applied_at"))
         log.write.mode("append").parquet(wh.path("load_log"))

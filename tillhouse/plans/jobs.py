@@ -361,6 +361,8 @@ run_revenue_rollup = _report(reports.revenue_rollup)
 run_half_year_product_sales = _report(reports.half_year_product_sales)
 run_sales_spikes = _report(reports.sales_spikes, factor=2)
 run_daily_sales_spikes = _report(reports.daily_sales_spikes, factor=2)
+run_store_daily_revenue = _report(reports.store_daily_revenue)
+run_customer_purchase_summary = _report(reports.customer_purchase_summary)
 
 
 def run_store_quarterly_sales_view(spark, tables_dir):

@@ -205,7 +205,7 @@ def _write_fact(wh: Warehouse, incoming: DataFrame, insert_only: bool,
 
 def load_lines(wh: Warehouse, lines: DataFrame, products: DataFrame, customers: DataFrame,
                *, per_load: bool = False, insert_only: bool = False,
-               staging_path: str | None = None) -> LoadCounts:
+               staging_path: str | None = None, master_dims: bool = True) -> LoadCounts:
     """Apply one batch of staged lines to the warehouse.
 
     ``per_load=False`` treats the batch as one load: a sale key keeps its
@@ -214,6 +214,8 @@ def load_lines(wh: Warehouse, lines: DataFrame, products: DataFrame, customers:
     quantity and amount come from the first line of the latest load holding
     it; an order's time comes from the first load that brings it.
     ``insert_only=True`` never changes stored fact rows (streaming loads).
+    ``master_dims=False`` skips adding product, customer, supplier and store
+    keys, for later steps of a run whose master data was already applied.
     """
     counts = LoadCounts()
     classified = (classify_lines(spread(lines), products, customers)
@@ -242,10 +244,12 @@ def load_lines(wh: Warehouse, lines: DataFrame, products: DataFrame, customers:
             kept = first_per_key(enriched, SALE_KEY)
             times = dims.order_times(enriched)
 
-        counts.products_loaded = _append_new(wh, "dim_product", dims.dim_product(products))
-        counts.customers_loaded = _append_new(wh, "dim_customer", dims.dim_customer(customers))
-        _append_new(wh, "dim_supplier", dims.dim_supplier(products))
-        _append_new(wh, "dim_store", dims.dim_store(products))
+        if master_dims:
+            counts.products_loaded = _append_new(wh, "dim_product", dims.dim_product(products))
+            counts.customers_loaded = _append_new(wh, "dim_customer",
+                                                  dims.dim_customer(customers))
+            _append_new(wh, "dim_supplier", dims.dim_supplier(products))
+            _append_new(wh, "dim_store", dims.dim_store(products))
         _append_new(wh, "dim_time", dims.dim_time(times))
 
         # Every batch order now has its stored time row, which fixes its partition.

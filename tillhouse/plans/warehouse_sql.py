@@ -493,3 +493,15 @@ SELECT r.antecedent, r.consequent, r.support,
 FROM rules r JOIN supports a ON a.items = r.antecedent
 JOIN singles c ON c.product_id = r.consequent
 WHERE CAST(r.support AS DOUBLE) / a.support >= 0.2"""
+
+STORE_DAILY_REVENUE_SQL = WAREHOUSE_CTES + """
+SELECT store_name, transaction_date, CAST(sum(total_sale) AS DECIMAL(20,2)) AS revenue,
+       count(DISTINCT order_id) AS orders, count(*) AS sale_lines
+FROM sales GROUP BY 1, 2 ORDER BY 1, 2"""
+
+CUSTOMER_PURCHASE_SUMMARY_SQL = WAREHOUSE_CTES + """
+SELECT f.customer_id, c.customer_name, count(DISTINCT f.order_id) AS orders,
+       count(*) AS sale_lines, CAST(sum(f.total_sale) AS DECIMAL(20,2)) AS revenue,
+       min(t.transaction_date) AS first_sale_date, max(t.transaction_date) AS last_sale_date
+FROM fact_sales f JOIN dim_time t USING (time_id) JOIN dim_customer c USING (customer_id)
+GROUP BY 1, 2"""
