@@ -41,6 +41,12 @@ def month_key(ts) -> F.Column:
     return (F.year(ts) * 100 + F.month(ts)).cast("int")
 
 
+def batch_months(order_time: DataFrame) -> DataFrame:
+    """Partition month of each order from its time in this batch (no stored rows yet)."""
+    return order_time.select(F.col("order_id").alias("time_id"),
+                             month_key(F.col("sale_ts")).alias(PARTITION_COLUMN))
+
+
 def order_months(order_time: DataFrame, dim_time: DataFrame) -> DataFrame:
     """Partition month of each order of a batch: its stored time row, else its batch time.
 

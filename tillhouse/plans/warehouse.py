@@ -25,7 +25,8 @@ from tillhouse.operators.enrich import (
     ENRICHED_COLUMNS, classify_lines, first_per_key, rejected_lines,
 )
 from tillhouse.operators.fact import (
-    FACT_COLUMNS, PARTITION_COLUMN, fact_rows, merge_sales, new_sales, order_months,
+    FACT_COLUMNS, PARTITION_COLUMN, batch_months, fact_rows, merge_sales, new_sales,
+    order_months,
 )
 from tillhouse.schemas import SALE_KEY
 from tillhouse.sources.feeds import spread
@@ -250,10 +251,12 @@ def load_lines(wh: Warehouse, lines: DataFrame, products: DataFrame, customers:
                                                   dims.dim_customer(customers))
             _append_new(wh, "dim_supplier", dims.dim_supplier(products))
             _append_new(wh, "dim_store", dims.dim_store(products))
+        first_times = "dim_time" in wh._absent
         _append_new(wh, "dim_time", dims.dim_time(times))
 
-        # Every batch order now has its stored time row, which fixes its partition.
-        months = order_months(times, wh.read("dim_time"))
+        # Every batch order now has its stored time row, which fixes its
+        # partition; into a new warehouse those rows are this batch's times.
+        months = batch_months(times) if first_times else order_months(times, wh.read("dim_time"))
         incoming = fact_rows(kept).join(months, "time_id")
         staging = staging_path or f"{wh.root}/_staging/fact-{uuid.uuid4().hex[:12]}"
         counts.inserted, counts.updated = _write_fact(wh, incoming, insert_only, staging, months)
