@@ -77,6 +77,8 @@ CASES = {
     "upsert_sales": (jobs.run_upsert_sales, sql.UPSERT_SALES_SQL, False),
     "frequent_product_sets": (jobs.run_frequent_product_sets, sql.FREQUENT_PRODUCT_SETS_SQL, False),
     "association_rules": (jobs.run_association_rules, sql.ASSOCIATION_RULES_SQL, False),
+    "reload_with_master_refresh": (jobs.run_reload_with_master_refresh,
+                                   sql.RELOAD_WITH_MASTER_REFRESH_SQL, False),
     "store_daily_revenue": (jobs.run_store_daily_revenue, sql.STORE_DAILY_REVENUE_SQL, True),
     "customer_purchase_summary": (jobs.run_customer_purchase_summary,
                                   sql.CUSTOMER_PURCHASE_SUMMARY_SQL, False),

@@ -20,6 +20,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import work_root
+
 MIN_SUPPORT_ORDERS = 5
 MIN_SUPPORT_SHARE = 0.001
 MIN_CONFIDENCE = 0.2
@@ -81,30 +83,37 @@ def frequent_sets(fact: DataFrame, min_support: int | None = None,
     the support of every product.  ``min_support`` defaults to
     max(5, ceil(0.001 x orders)).
     """
+    work_root(fact.sparkSession)
     baskets = _baskets(fact).persist()
-    n_orders = baskets.select("order_id").distinct().count()
-    t = support_threshold(n_orders) if min_support is None else min_support
-    singles = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("support"))
-    frequent_items = singles.filter(F.col("support") >= t).select("product_id")
-    items = baskets.join(frequent_items, "product_id", "left_semi")
-
-    a = items.select("order_id", F.col("product_id").alias("p"))
-    b = items.select("order_id", F.col("product_id").alias("q"))
-    occ = (a.join(b, "order_id").filter(F.col("p") < F.col("q"))
-           .select("order_id", F.array("p", "q").alias("products"), F.col("q").alias("last")))
-    levels = []
-    for size in range(2, max_size + 1):
-        if size > 2:
-            ext = items.select("order_id", F.col("product_id").alias("q"))
-            occ = (occ.join(ext, "order_id").filter(F.col("q") > F.col("last"))
-                   .select("order_id", F.concat("products", F.array("q")).alias("products"),
-                           F.col("q").alias("last")))
-        support = (occ.groupBy("products").agg(F.count(F.lit(1)).alias("support"))
-                   .filter(F.col("support") >= t))
-        support = support.persist()
-        levels.append(support.select("products", F.lit(size).alias("set_size"), "support"))
-        if size < max_size:
-            occ = occ.join(support.select("products"), "products", "left_semi")
+    try:
+        n_orders = baskets.select("order_id").distinct().count()
+        t = support_threshold(n_orders) if min_support is None else min_support
+        # Supports are small (one row per product or frequent set); reliable
+        # checkpoints cut their lineage so later levels never recompute earlier ones.
+        singles = (baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("support"))
+                   .checkpoint())
+        frequent_items = singles.filter(F.col("support") >= t).select("product_id")
+        items = baskets.join(frequent_items, "product_id", "left_semi")
+
+        a = items.select("order_id", F.col("product_id").alias("p"))
+        b = items.select("order_id", F.col("product_id").alias("q"))
+        occ = (a.join(b, "order_id").filter(F.col("p") < F.col("q"))
+               .select("order_id", F.array("p", "q").alias("products"),
+                       F.col("q").alias("last")))
+        levels = []
+        for size in range(2, max_size + 1):
+            if size > 2:
+                ext = items.select("order_id", F.col("product_id").alias("q"))
+                occ = (occ.join(ext, "order_id").filter(F.col("q") > F.col("last"))
+                       .select("order_id", F.concat("products", F.array("q")).alias("products"),
+                               F.col("q").alias("last")))
+            support = (occ.groupBy("products").agg(F.count(F.lit(1)).alias("support"))
+                       .filter(F.col("support") >= t)).checkpoint()
+            levels.append(support.select("products", F.lit(size).alias("set_size"), "support"))
+            if size < max_size:
+                occ = occ.join(support.select("products"), "products", "left_semi")
+    finally:
+        baskets.unpersist()
     sets = levels[0]
     for lvl in levels[1:]:
         sets = sets.unionByName(lvl)

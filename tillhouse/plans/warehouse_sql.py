@@ -505,3 +505,33 @@ SELECT f.customer_id, c.customer_name, count(DISTINCT f.order_id) AS orders,
        min(t.transaction_date) AS first_sale_date, max(t.transaction_date) AS last_sale_date
 FROM fact_sales f JOIN dim_time t USING (time_id) JOIN dim_customer c USING (customer_id)
 GROUP BY 1, 2"""
+
+# The whole load again with the refreshed product master, merged into the
+# first load's fact: stored keys keep their foreign keys and take the new
+# kept line's quantity and amount; newly matching keys are inserted.
+RELOAD_WITH_MASTER_REFRESH_SQL = REFRESH_CTES + """,
+joined2 AS (
+  SELECT l.*, p.price, p.supplier_id, p.store_id,
+         p.product_id IS NULL AS missing_product, c.customer_id IS NULL AS missing_customer,
+         CAST(l.quantity AS DECIMAL(10,0)) * p.price AS amount
+  FROM parsed l LEFT JOIN refreshed p ON l.product_id = p.product_id
+  LEFT JOIN customers c ON l.customer_id = c.customer_id),
+enriched2 AS (
+  SELECT * FROM joined2
+  WHERE order_id IS NOT NULL AND sale_ts IS NOT NULL AND NOT missing_product
+    AND NOT missing_customer AND abs(amount) < 100000000),
+dedup2 AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id, product_id, customer_id
+                                              ORDER BY ingest_seq) AS rn FROM enriched2)
+  WHERE rn = 1)
+SELECT coalesce(f.order_id, d.order_id) AS order_id,
+       coalesce(f.product_id, d.product_id) AS product_id,
+       coalesce(f.customer_id, d.customer_id) AS customer_id,
+       CASE WHEN f.order_id IS NOT NULL THEN f.supplier_id ELSE d.supplier_id END AS supplier_id,
+       coalesce(f.time_id, d.order_id) AS time_id,
+       CASE WHEN f.order_id IS NOT NULL THEN f.store_id ELSE d.store_id END AS store_id,
+       CASE WHEN d.order_id IS NOT NULL THEN d.quantity ELSE f.quantity END AS quantity,
+       CASE WHEN d.order_id IS NOT NULL THEN CAST(d.amount AS DECIMAL(10,2))
+            ELSE f.total_sale END AS total_sale
+FROM fact_sales f FULL OUTER JOIN dedup2 d
+  ON f.order_id = d.order_id AND f.product_id = d.product_id AND f.customer_id = d.customer_id"""
