@@ -15,6 +15,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse import schemas
 
+# Inputs with fewer partitions than this are spread before per-line work.
+NARROW_INPUT = 8
+
 
 def _text_schema(schema: StructType) -> StructType:
     return StructType([StructField(f.name, StringType(), True) for f in schema.fields])
@@ -85,12 +88,16 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a narrow input over the cluster before heavy per-row work.
 
-    A feed delivered as one large Parquet row group is read by a single task;
-    when the input has fewer partitions than the cluster's default
-    parallelism it is repartitioned round-robin.  Inputs made of many files
-    already read in parallel and are returned unchanged, without a shuffle.
+    A feed delivered as one or a few large Parquet row groups is read by as
+    many tasks.  When the input has fewer than ``NARROW_INPUT`` partitions it
+    is repartitioned round-robin to the cluster's parallelism, capped by the
+    configured shuffle partitions.  Wider inputs (many files, or a streaming
+    micro-batch of many files) are returned unchanged, without a shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    n = df.rdd.getNumPartitions()
+    spark = df.sparkSession
+    target = min_partitions or min(spark.sparkContext.defaultParallelism,
+                                   int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if n < min(target, NARROW_INPUT):
         return df.repartition(target)
     return df
