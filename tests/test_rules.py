@@ -91,3 +91,37 @@ def test_csv_feed_binds_by_position_and_types_leniently(spark):
     assert got["3"] == (3, "Cable, long", "South")
     assert got["x"][0] is None
     assert got[" 4 "] == (4, "Shelf", "North")
+
+
+def _write(path, text):
+    with open(path, "w", newline="") as f:
+        f.write(text)
+
+
+def test_csv_loaders(spark):
+    from tillhouse.sources.csv_feeds import (
+        ingest_customers_csv, ingest_products_csv, stage_transactions_csv,
+    )
+    folder = tempfile.mkdtemp(prefix="tillhouse-csv-")
+    # Made-up feed files for the test.
+    _write(f"{folder}/p.csv", "id,name,price,sid,sname,stid,stname\r\n"
+                              "1,Lamp,10.50$,10,Acme,1,North\r\n"
+                              "x,Broken,1.00$,10,Acme,1,North\r\n"
+                              "6,Vase,free,10,Acme,1,North\r\n")
+    products, rejects = ingest_products_csv(spark, f"{folder}/p.csv")
+    assert [r.product_id for r in products.collect()] == [1]
+    assert sorted(r.reason for r in rejects.collect()) == ["bad_number", "bad_price"]
+    _write(f"{folder}/c.csv", "id,name,gender\n1,Customer A,Female\n2,Customer B,Male\n"
+                              "1,Customer A2,Female\ny,Customer C,Male\n")
+    customers, crejects = ingest_customers_csv(spark, f"{folder}/c.csv")
+    assert sorted((r.customer_id, r.customer_name) for r in customers.collect()) == [
+        (1, "Customer A"), (2, "Customer B")]
+    assert [r.reason for r in crejects.collect()] == ["bad_number"]
+    _write(f"{folder}/t.csv", "o,d,p,q,c\n100,1/5/2019 9:05,1,1,1\n100,1/5/2019 9:05,2,two,1\n")
+    target = f"{folder}/staging"
+    with pytest.raises(FeedRefused):
+        stage_transactions_csv(spark, f"{folder}/t.csv", target, load_id=1)
+    assert not os.path.exists(target)
+    _write(f"{folder}/t2.csv", "o,d,p,q,c\n100,1/5/2019 9:05,1,1,1\n,1/5/2019 9:05,2,3,1\n")
+    staged, n = stage_transactions_csv(spark, f"{folder}/t2.csv", target, load_id=1)
+    assert n == 2 and staged.filter("order_id IS NULL").count() == 1
