@@ -30,7 +30,7 @@ def norm(v):
     if isinstance(v, decimal.Decimal):
         return ("dec", str(v.normalize()))
     if isinstance(v, float):
-        return ("num", float(f"{v:.9g}"))
+        return ("num", float(f"{v:.15g}"))
     if isinstance(v, int):
         return ("num", float(v)) if abs(v) < 2**52 else ("int", v)
     if isinstance(v, dt.datetime):

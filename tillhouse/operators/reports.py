@@ -168,9 +168,10 @@ def revenue_volatility(wh) -> DataFrame:
     monthly = monthly_store_supplier_sales(wh)
     w = Window.partitionBy("store_name", "supplier_name").orderBy("year", "month")
     prev = F.lag("total_monthly_sales").over(w)
-    cur_d = F.col("total_monthly_sales").cast("double")
+    # The difference is taken exactly in decimal, then divided in double.
+    change = (F.col("total_monthly_sales") - F.col("_prev")).cast("double")
     prev_d = F.col("_prev").cast("double")
-    pct = F.when(prev_d != 0, (cur_d - prev_d) / prev_d * F.lit(100.0))
+    pct = F.when(prev_d != 0, change / prev_d * F.lit(100.0))
     return (monthly.withColumn("_prev", prev)
                    .withColumn("revenue_volatility_percentage", pct)
                    .drop("_prev")
