@@ -23,7 +23,6 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -44,9 +43,15 @@ def build_session(app_name: str = "tillhouse", master: str | None = None,
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply :data:`SQL_SETTINGS` to an existing session where they are unset."""
+    """Apply :data:`SQL_SETTINGS` to an existing session.
+
+    Adaptive settings are set only where unset.  The session time zone is
+    pinned to UTC so staged times print the same everywhere; no computation
+    depends on it (sale times are parsed and compared as wall-clock
+    ``timestamp_ntz``, lateness is taken against UTC explicitly).
+    """
     for key, value in SQL_SETTINGS.items():
-        if key in ("spark.sql.session.timeZone", "spark.sql.sources.partitionOverwriteMode"):
+        if key == "spark.sql.session.timeZone":
             spark.conf.set(key, value)
         elif spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
