@@ -55,3 +55,15 @@ def test_rollup_grand_total_equals_fact_sum(spark, odd_dir):
     rollup = jobs.run_revenue_rollup(spark, odd_dir).first()
     total = jobs.run_fact_sales(spark, odd_dir).agg(F.sum("total_sale")).first()[0]
     assert rollup.year is None and rollup.total_revenue == total
+
+
+def test_reopened_warehouse_takes_a_rerun_unchanged(spark, small_dir):
+    wh, _ = jobs.build(spark, small_dir)
+    before = {t: _sorted_rows(wh.read(t)) for t in ("fact_sales", "dim_time", "quarantine")}
+    reopened = Warehouse(spark, wh.root)
+    f = jobs.feeds(spark, small_dir)
+    m = jobs.masters_for(spark, small_dir)
+    counts = load_lines(reopened, f.txn_lines, m.products, m.customers)
+    assert counts.inserted == 0 and counts.updated == len(before["fact_sales"])
+    for t, rows in before.items():
+        assert _sorted_rows(reopened.read(t)) == rows, t

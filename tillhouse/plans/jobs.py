@@ -21,7 +21,7 @@ from tillhouse.operators import baskets, dimensions, enrich, ingest, quality, re
 from tillhouse.operators.fact import fact_rows, fact_sales, order_months
 from tillhouse.plans.incremental import incremental_load, load_reconciliation
 from tillhouse.plans.warehouse import (
-    PARTITION_COLUMN, Warehouse, _write_fact, load_lines,
+    PARTITION_COLUMN, Warehouse, load_lines, merge_into_fact,
 )
 from tillhouse.session import configure, new_run_dir
 from tillhouse.sources import (
@@ -335,7 +335,7 @@ def run_upsert_sales(spark, tables_dir, split_load: int = UPSERT_SPLIT_LOAD):
                          m.products, m.customers)
     months = order_months(dimensions.order_times(late), wh.read("dim_time"))
     incoming = fact_rows(enrich.dedup_sales(late)).join(months, "time_id")
-    _write_fact(wh, incoming, insert_only=False,
+    merge_into_fact(wh, incoming, insert_only=False,
                 staging_path=new_run_dir(spark, "upsert-staging"), months=months)
     return wh.fact()
 

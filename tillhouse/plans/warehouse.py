@@ -74,6 +74,10 @@ class Warehouse:
     def written(self, name: str) -> None:
         self._absent.discard(name)
 
+    def is_new(self, name: str) -> bool:
+        """True while a table of a newly created warehouse has not been written."""
+        return name in self._absent
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
         if name in self._absent:
             return self.spark.createDataFrame([], schema)
@@ -156,7 +160,7 @@ def _append_new(wh: Warehouse, name: str, incoming: DataFrame) -> int:
     return _metrics(observed, fresh, ("n",))["n"]
 
 
-def _write_fact(wh: Warehouse, incoming: DataFrame, insert_only: bool,
+def merge_into_fact(wh: Warehouse, incoming: DataFrame, insert_only: bool,
                 staging_path: str, months: DataFrame | None = None) -> tuple[int, int]:
     """Merge fact rows (with ``sale_month``) into the stored fact.
 
@@ -169,7 +173,7 @@ def _write_fact(wh: Warehouse, incoming: DataFrame, insert_only: bool,
     """
     spark = wh.spark
     existing = wh.fact_stored()
-    if "fact_sales" in wh._absent or existing.isEmpty():
+    if wh.is_new("fact_sales") or existing.isEmpty():
         observed = Observation("fact_inserted")
         (incoming.observe(observed, F.count(F.lit(1)).alias("n"))
          .hint("rebalance", PARTITION_COLUMN)
@@ -251,7 +255,7 @@ def load_lines(wh: Warehouse, lines: DataFrame, products: DataFrame, customers:
                                                   dims.dim_customer(customers))
             _append_new(wh, "dim_supplier", dims.dim_supplier(products))
             _append_new(wh, "dim_store", dims.dim_store(products))
-        first_times = "dim_time" in wh._absent
+        first_times = wh.is_new("dim_time")
         _append_new(wh, "dim_time", dims.dim_time(times))
 
         # Every batch order now has its stored time row, which fixes its
@@ -259,7 +263,7 @@ def load_lines(wh: Warehouse, lines: DataFrame, products: DataFrame, customers:
         months = batch_months(times) if first_times else order_months(times, wh.read("dim_time"))
         incoming = fact_rows(kept).join(months, "time_id")
         staging = staging_path or f"{wh.root}/_staging/fact-{uuid.uuid4().hex[:12]}"
-        counts.inserted, counts.updated = _write_fact(wh, incoming, insert_only, staging, months)
+        counts.inserted, counts.updated = merge_into_fact(wh, incoming, insert_only, staging, months)
         counts.duplicate = totals["loadable"] - (counts.inserted + counts.updated
                                                  if not insert_only else _kept_count(kept))
     finally:
