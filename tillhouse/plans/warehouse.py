@@ -223,6 +223,7 @@ def load_lines(wh: Warehouse, lines: DataFrame, products: DataFrame, customers:
     keys, for later steps of a run whose master data was already applied.
     """
     counts = LoadCounts()
+    months = None
     classified = (classify_lines(spread(lines), products, customers)
                   .persist(StorageLevel.MEMORY_AND_DISK))
     try:
@@ -260,7 +261,8 @@ def load_lines(wh: Warehouse, lines: DataFrame, products: DataFrame, customers:
 
         # Every batch order now has its stored time row, which fixes its
         # partition; into a new warehouse those rows are this batch's times.
-        months = batch_months(times) if first_times else order_months(times, wh.read("dim_time"))
+        months = (batch_months(times) if first_times
+                  else order_months(times, wh.read("dim_time"))).persist()
         incoming = fact_rows(kept).join(months, "time_id")
         staging = staging_path or f"{wh.root}/_staging/fact-{uuid.uuid4().hex[:12]}"
         counts.inserted, counts.updated = merge_into_fact(wh, incoming, insert_only, staging, months)
@@ -268,6 +270,8 @@ def load_lines(wh: Warehouse, lines: DataFrame, products: DataFrame, customers:
                                                  if not insert_only else _kept_count(kept))
     finally:
         classified.unpersist()
+        if months is not None:
+            months.unpersist()
     return counts
 
 
