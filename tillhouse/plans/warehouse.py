@@ -150,12 +150,18 @@ def _metrics(observation: Observation, written: DataFrame, names: tuple[str, ...
         raise
 
 
+def _first_or_append(wh: Warehouse, name: str) -> str:
+    """Write mode for a table: a new warehouse's first write must not find the table."""
+    return "errorifexists" if wh.is_new(name) else "append"
+
+
 def _append_new(wh: Warehouse, name: str, incoming: DataFrame) -> int:
     """Append rows whose key the table lacks; returns how many were added."""
     key = DIM_KEYS.get(name, "ingest_seq")
     fresh = dims.insert_if_absent(wh.read(name), incoming, key)
     observed = Observation(f"{name}_added")
-    fresh.observe(observed, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(wh.path(name))
+    (fresh.observe(observed, F.count(F.lit(1)).alias("n"))
+     .write.mode(_first_or_append(wh, name)).parquet(wh.path(name)))
     wh.written(name)
     return _metrics(observed, fresh, ("n",))["n"]
 
@@ -177,7 +183,8 @@ def merge_into_fact(wh: Warehouse, incoming: DataFrame, insert_only: bool,
         observed = Observation("fact_inserted")
         (incoming.observe(observed, F.count(F.lit(1)).alias("n"))
          .hint("rebalance", PARTITION_COLUMN)
-         .write.mode("append").partitionBy(PARTITION_COLUMN).parquet(wh.path("fact_sales")))
+         .write.mode(_first_or_append(wh, "fact_sales")).partitionBy(PARTITION_COLUMN)
+         .parquet(wh.path("fact_sales")))
         wh.written("fact_sales")
         return _metrics(observed, incoming, ("n",))["n"], 0
     if insert_only:
