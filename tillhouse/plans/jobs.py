@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,9 +81,21 @@ def _session_key(spark: SparkSession, tables_dir: str) -> tuple:
     return (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
 
 
+def _still_there(read) -> bool:
+    """True when a cached table can still be read (its folder was not removed)."""
+    try:
+        read()
+        return True
+    except AnalysisException:
+        return False
+
+
 def masters_for(spark: SparkSession, tables_dir: str) -> Masters:
     """Accepted master tables of a tables folder, written once per session."""
     key = _session_key(spark, tables_dir)
+    if key in _MASTERS and not _still_there(
+            lambda: spark.read.parquet(f"{_MASTERS[key].root}/products")):
+        del _MASTERS[key]
     if key not in _MASTERS:
         _MASTERS[key] = load_masters(spark, feeds(spark, tables_dir),
                                      new_run_dir(spark, "master"))
@@ -102,6 +115,9 @@ def build(spark: SparkSession, tables_dir: str) -> tuple[Warehouse, object]:
 def warehouse_for(spark: SparkSession, tables_dir: str) -> Warehouse:
     """The warehouse of a tables folder, built once per session."""
     key = _session_key(spark, tables_dir)
+    if key in _WAREHOUSES and not _still_there(
+            lambda: spark.read.parquet(_WAREHOUSES[key].path("fact_sales"))):
+        del _WAREHOUSES[key]
     if key not in _WAREHOUSES:
         _WAREHOUSES[key] = build(spark, tables_dir)[0]
     return _WAREHOUSES[key]
