@@ -12,7 +12,7 @@ failed half way changes nothing that was already right.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -127,7 +127,6 @@ class LoadCounts:
     updated: int = 0
     products_loaded: int = 0
     customers_loaded: int = 0
-    extra: dict = field(default_factory=dict)
 
     def rows(self) -> list[tuple[str, int]]:
         names = ("staged", "rejected", "unmatched", "duplicate", "inserted", "updated",
@@ -273,15 +272,10 @@ def load_lines(wh: Warehouse, lines: DataFrame, products: DataFrame, customers:
         incoming = fact_rows(kept).join(months, "time_id")
         staging = staging_path or f"{wh.root}/_staging/fact-{uuid.uuid4().hex[:12]}"
         counts.inserted, counts.updated = merge_into_fact(wh, incoming, insert_only, staging, months)
-        counts.duplicate = totals["loadable"] - (counts.inserted + counts.updated
-                                                 if not insert_only else _kept_count(kept))
+        kept_rows = counts.inserted + counts.updated if not insert_only else kept.count()
+        counts.duplicate = totals["loadable"] - kept_rows
     finally:
         classified.unpersist()
         if months is not None:
             months.unpersist()
     return counts
-
-
-def _kept_count(kept: DataFrame) -> int:
-    return kept.count()
-
