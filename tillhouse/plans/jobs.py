@@ -94,7 +94,7 @@ def masters_for(spark: SparkSession, tables_dir: str) -> Masters:
     """Accepted master tables of a tables folder, written once per session."""
     key = _session_key(spark, tables_dir)
     if key in _MASTERS and not _still_there(
-            lambda: spark.read.parquet(f"{_MASTERS[key].root}/products")):
+            lambda: spark.read.schema(schemas.PRODUCTS).parquet(f"{_MASTERS[key].root}/products")):
         del _MASTERS[key]
     if key not in _MASTERS:
         _MASTERS[key] = load_masters(spark, feeds(spark, tables_dir),
@@ -116,7 +116,7 @@ def warehouse_for(spark: SparkSession, tables_dir: str) -> Warehouse:
     """The warehouse of a tables folder, built once per session."""
     key = _session_key(spark, tables_dir)
     if key in _WAREHOUSES and not _still_there(
-            lambda: spark.read.parquet(_WAREHOUSES[key].path("fact_sales"))):
+            lambda: spark.read.schema(schemas.DIM_STORE).parquet(_WAREHOUSES[key].path("dim_store"))):
         del _WAREHOUSES[key]
     if key not in _WAREHOUSES:
         _WAREHOUSES[key] = build(spark, tables_dir)[0]
