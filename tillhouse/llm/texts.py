@@ -28,15 +28,17 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
 
 
 def map_texts(docs: DataFrame, keep: list[str], text_col: str, fields: str,
-              compute: Callable[[list[str | None]], list[list]]) -> DataFrame:
+              compute: Callable[..., list], also: tuple[str, ...] = ()) -> DataFrame:
     """The ``keep`` columns of ``docs`` followed by computed ``fields`` (a DDL list).
 
-    ``compute`` takes a list of texts (null as None) and returns one list of
-    values for each field.  Rows and their number do not change.
+    ``compute`` takes a list of texts (null as None), and a list for each column
+    in ``also``.  It returns one list or Arrow array of values for each field.
+    Rows and their number do not change.
     """
     added = _parse_datatype_string(fields)
-    frame = docs.select(*keep, docs[text_col].alias("__text"))
-    schema = StructType([*frame.schema.fields[:-1], *added.fields])
+    inputs = [docs[text_col].alias("__text"), *(docs[c].alias(f"__also_{c}") for c in also)]
+    frame = docs.select(*keep, *inputs)
+    schema = StructType([*frame.schema.fields[:len(keep)], *added.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
@@ -44,9 +46,10 @@ def map_texts(docs: DataFrame, keep: list[str], text_col: str, fields: str,
         target = to_arrow_schema(schema)
         for batch in batches:
             for part in slices(batch, "__text"):
-                values = compute(part.column("__text").to_pylist())
-                arrays = [*part.columns[:-1], *(
-                    pa.array(v, target.field(len(keep) + i).type) for i, v in enumerate(values))]
+                values = compute(*(c.to_pylist() for c in part.columns[len(keep):]))
+                arrays = [*part.columns[:len(keep)], *(
+                    v if isinstance(v, pa.Array) else pa.array(v, target.field(len(keep) + i).type)
+                    for i, v in enumerate(values))]
                 yield pa.RecordBatch.from_arrays(
                     [a.cast(f.type) for a, f in zip(arrays, target)], schema=target)
 
