@@ -125,10 +125,11 @@ def count_phrases(texts: list[str | None], model: LanguageModel) -> tuple[np.nda
 
 
 def predict(texts: list[str | None], model: LanguageModel, sharpness: float = 12.0) -> list[list]:
-    """Language and confidence of each text.
+    """Language, confidence and letters per phrase of each text.
 
     The confidence compares the phrase counts: each language weighs
-    ``phrases ** -sharpness``.  A text without letters is ``und`` with 0.
+    ``phrases ** -sharpness``.  A text without letters is ``und`` with 0.  Text
+    that fits none of the languages has little more than one letter per phrase.
     """
     letters, phrases = count_phrases(texts, model)
     logs = -sharpness * np.log(phrases + 1.0)
@@ -136,7 +137,8 @@ def predict(texts: list[str | None], model: LanguageModel, sharpness: float = 12
     best = weights.argmax(axis=1)
     scores = weights.max(axis=1) / weights.sum(axis=1)
     return [[model.languages[b] if n else UNKNOWN for b, n in zip(best, letters)],
-            [float(s) if n else 0.0 for s, n in zip(scores, letters)]]
+            [float(s) if n else 0.0 for s, n in zip(scores, letters)],
+            (letters / np.maximum(phrases.min(axis=1), 1)).tolist()]
 
 
 def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -169,9 +171,9 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
 
 
 def identify(docs: DataFrame, model: LanguageModel, keep: list[str], text_col: str = "text") -> DataFrame:
-    """``keep`` columns, ``lang_pred`` and ``score`` of every row, from whole texts."""
+    """``keep`` columns, ``lang_pred``, ``score`` and ``phrase_letters`` of every row, from whole texts."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return map_texts(docs, keep, text_col, "lang_pred string, score double",
+    return map_texts(docs, keep, text_col, "lang_pred string, score double, phrase_letters double",
                      lambda texts: predict(texts, shared.value))
 
 
@@ -185,4 +187,4 @@ def run_identify(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     held_out = is_held_out(F.col("doc_id"))
     found = identify(docs, fit(docs.where(~held_out)), ["doc_id"])
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "phrase_letters")
