@@ -91,10 +91,14 @@ def suffix_automaton(symbols: np.ndarray) -> np.ndarray:
                     state = links[state]
                 links[target] = links[new] = copy
         last = new
-    restart = np.ones(SYMBOLS, np.int32)
+    # A symbol that the sample lacks is a phrase by itself, and so has a state.
+    lone = len(edges)
+    edges.append({})
+    restart = np.full(SYMBOLS, 2 * SYMBOLS * lone + 1, np.int32)
     for c, target in edges[0].items():
         restart[c] = 2 * SYMBOLS * target + 1
     table = np.tile(restart, (len(edges), 1))
+    table[0] = 2 * SYMBOLS * lone  # at the start no phrase ends
     for state, known in enumerate(edges):
         for c, target in known.items():
             table[state, c] = 2 * SYMBOLS * target
