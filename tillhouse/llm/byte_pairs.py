@@ -26,8 +26,8 @@ from tillhouse.llm.texts import map_texts
 # How texts are split before merging; belongs to the vocabulary files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_PAIR = np.int64(2**62)
-CACHED_PIECES = 300_000
-TREE_CELLS = 2**20  # array cells worked on at once
+CACHED_PIECES = 100_000
+TREE_CELLS = 2**18  # array cells worked on at once
 
 
 @dataclass

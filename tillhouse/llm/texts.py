@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 # Text bytes handed to the function at once; a longer text comes alone.
-SLICE_BYTES = 8 * 2**20
+SLICE_BYTES = 2 * 2**20
 SLICE_ROWS = 4096
 
 
@@ -33,9 +33,11 @@ def map_texts(docs: DataFrame, keep: list[str], text_col: str, fields: str,
 
     ``compute`` takes a list of texts (null as None), and a list for each column
     in ``also``.  It returns one list or Arrow array of values for each field.
-    Rows and their number do not change.
+    Rows and their number do not change.  A computed field replaces a kept column
+    of the same name.
     """
     added = _parse_datatype_string(fields)
+    keep = [c for c in keep if c not in added.names]
     inputs = [docs[text_col].alias("__text"), *(docs[c].alias(f"__also_{c}") for c in also)]
     frame = docs.select(*keep, *inputs)
     schema = StructType([*frame.schema.fields[:len(keep)], *added.fields])
