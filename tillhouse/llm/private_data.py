@@ -52,7 +52,11 @@ PATTERN = re.compile(rf"""
         |\([0-9]{{3}}\)[ .-]?[0-9]{{3}}[ .-][0-9]{{4}}|[0-9]{{3}}[.-][0-9]{{3}}[.-][0-9]{{4}})(?![\w]))
   | (?P<name>(?<!\w)(?:(?:{_TITLES})\b\.?[ ](?:{_NAME})(?:[ ]{_NAME})?|(?:{_GIVEN})[ ]{_NAME})(?!\w))
 """, re.VERBOSE)
-KINDS = ("email", "secret", "iban", "ip", "card", "ssn", "phone", "name")
+# What a text must have for any kind to occur in it: most texts are done after this look.
+DIGIT_OR_AT = re.compile("[0-9@]")
+SECRET_STARTS = ("AKIA", *(f"{start}{mark}" for start in ("sk", "pk", "ghp", "gho", "xoxa", "xoxb", "xoxp") for mark in "-_"))
+CAPITALISED_PAIR = re.compile(r"([A-ZÀ-Þ]\w*+)\.? (?=[^\W\d_a-z])")
+NAME_STARTS = frozenset((*FEMALE, *MALE, *FEMALE_TITLES, *MALE_TITLES))
 
 
 def _random(key: bytes, *parts: object, bits: int = 64) -> int:
@@ -189,13 +193,18 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
     return MAKERS[kind](text, key)
 
 
+def may_hold_private_data(text: str) -> bool:
+    return (DIGIT_OR_AT.search(text) is not None or any(start in text for start in SECRET_STARTS)
+            or any(word in NAME_STARTS for word in CAPITALISED_PAIR.findall(text)))
+
+
 def replace_private_data(text: str | None, key: bytes) -> tuple[str | None, list[str]]:
     """The text with surrogates, and the kinds replaced in order of appearance.
 
     Should a surrogate equal its original or that of another entity in the text
     (values of different kinds can meet), it is drawn again under a changed key.
     """
-    if not text:
+    if not text or not may_hold_private_data(text):
         return text, []
     kinds: list[str] = []
     chosen: dict[tuple[str, str], str] = {}
