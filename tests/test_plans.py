@@ -4,7 +4,7 @@ import pytest
 
 from tillhouse.plans import jobs
 
-JOBS = sorted(n for n in dir(jobs) if n.startswith("run_"))
+JOBS = sorted(n for n in dir(jobs) if n.startswith("run_") and n != "run_load_csv")  # reads CSV folders
 # Jobs whose result is produced by writes inside the job; their returned frame reads a table.
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
           "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
@@ -21,11 +21,16 @@ def test_no_python_or_product_joins(spark, small_dir, name):
         assert word not in plan, f"{name}: {word}"
 
 
-def test_year_filter_reaches_the_scans(spark, small_dir):
-    plan = physical_plan(jobs.run_sales_in_year(spark, small_dir))
-    assert "PushedFilters: [IsNotNull(year), EqualTo(year,2019)" in plan
-    assert "PartitionFilters: [isnotnull(sale_month" in plan
-    assert "(sale_month#" in plan and ">= 201901)" in plan and "<= 201912)" in plan
+def test_one_year_reads_only_its_files(spark, small_dir):
+    files = jobs.run_sales_in_year(spark, small_dir).inputFiles()
+    assert files and all("sale_month=2019" in f for f in files)
+
+
+@pytest.mark.parametrize("name", [
+    "sales_in_year", "store_quarterly_revenue", "seasonal_product_sales", "revenue_volatility", "revenue_rollup",
+    "half_year_product_sales", "store_quarterly_sales_view", "approx_distinct_customers"])
+def test_periods_come_from_the_fact_alone(spark, small_dir, name):
+    assert "dim_time" not in physical_plan(getattr(jobs, f"run_{name}")(spark, small_dir))
 
 
 def test_reports_read_only_needed_columns(spark, small_dir):

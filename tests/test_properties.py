@@ -67,17 +67,3 @@ def test_reopened_warehouse_takes_a_rerun_unchanged(spark, small_dir):
     assert counts.inserted == 0 and counts.updated == len(before["fact_sales"])
     for t, rows in before.items():
         assert _sorted_rows(reopened.read(t)) == rows, t
-
-
-def test_creating_over_an_existing_warehouse_fails(spark, small_dir):
-    import pytest
-    from pyspark.errors import AnalysisException
-
-    wh, _ = jobs.build(spark, small_dir)
-    again = Warehouse.create(spark, wh.root)
-    f = jobs.feeds(spark, small_dir)
-    m = jobs.masters_for(spark, small_dir)
-    with pytest.raises(AnalysisException):
-        load_lines(again, f.txn_lines, m.products, m.customers)
-    assert _sorted_rows(Warehouse(spark, wh.root).read("quarantine")) == _sorted_rows(
-        wh.read("quarantine"))

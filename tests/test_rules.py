@@ -34,6 +34,10 @@ SALE_TIMES = {
     "4/7/2019 24:00": None,
     "4/7/2019 9:5": None,
     "4/7/2019  9:05": None,
+    "4/7/2019 9:05\n": None,
+    "4/7/2019 9:05\u0085": None,
+    "4/7/2019 9:05\u2028": None,
+    "\n4/7/2019 9:05": None,
     "": None,
     None: None,
 }
@@ -43,7 +47,8 @@ PRICES = {
     " 129.99$ ": D("129.99"), "12345678.9": D("12345678.90"), "7$": D("7.00"),
     "$$5.5": D("5.50"), "1,299.99$": None, "free": None, "N/A": None, "TBD$": None,
     "12..50$": None, "-": None, "": None, None: None, "123456789": None, "1.999": None,
-    ".50": None, "-5.00": None,
+    ".50": None, "-5.00": None, "12.50\n": D("12.50"), "12.50\u0085": None, "12.50\u2028": None,
+    "12.50\n3": None,
 }
 
 

@@ -70,6 +70,7 @@ CASES = {
     "mixed_date_orders": (jobs.run_mixed_date_orders, sql.MIXED_DATE_ORDERS_SQL, False),
     "refresh_product_master": (jobs.run_refresh_product_master,
                                sql.REFRESH_PRODUCT_MASTER_SQL, False),
+    "product_key_repeats": (jobs.run_product_key_repeats, sql.PRODUCT_KEY_REPEATS_SQL, False),
     "price_changes": (jobs.run_price_changes, sql.PRICE_CHANGES_SQL, False),
     "insert_new_products": (jobs.run_insert_new_products, sql.INSERT_NEW_PRODUCTS_SQL, False),
     "incremental_load": (jobs.run_incremental_load, sql.INCREMENTAL_LOAD_SQL, False),

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Digits before the point (1-8) keep every value inside decimal(10,2).
-PRICE_PATTERN = r"^[0-9]{1,8}(\.[0-9]{1,2})?$"
+PRICE_PATTERN = r"\A[0-9]{1,8}(\.[0-9]{1,2})?\z"
 OUTER_SPACE = r"^\s+|\s+$"
 
 
@@ -22,4 +22,4 @@ def price_core(text: Column) -> Column:
 def parse_price(text: Column) -> Column:
     """decimal(10,2) value of a price text, or null when it is not a price."""
     core = price_core(text)
-    return F.when(core.rlike(PRICE_PATTERN), core.cast("decimal(10,2)"))
+    return F.when(core.rlike(PRICE_PATTERN), core.try_cast("decimal(10,2)"))

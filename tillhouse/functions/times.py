@@ -10,7 +10,7 @@ two digits, a colon and a two-digit minute.  The result is a wall-clock
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SALE_TIME_PATTERN = r"^(0?[1-9]|1[0-2])/[0-9]{1,2}/[0-9]{4} ([01]?[0-9]|2[0-3]):[0-5][0-9]$"
+SALE_TIME_PATTERN = r"\A(0?[1-9]|1[0-2])/[0-9]{1,2}/[0-9]{4} ([01]?[0-9]|2[0-3]):[0-5][0-9]\z"
 
 # Months of each season, as the seasonal report groups them.
 SEASONS = (("Spring", (3, 4, 5)), ("Summer", (6, 7, 8)), ("Fall", (9, 10, 11)),
@@ -29,8 +29,8 @@ def parse_sale_time(text: Column) -> Column:
     year = cut(cut(text, " ", 1), "/", -1)
     hour = cut(cut(text, " ", -1), ":", 1)
     minute = cut(text, ":", -1)
-    ts = F.try_make_timestamp_ntz(year.cast("int"), month.cast("int"), day.cast("int"),
-                                  hour.cast("int"), minute.cast("int"), F.lit(0))
+    ts = F.try_make_timestamp_ntz(*[part.try_cast("int") for part in (year, month, day, hour, minute)],
+                                  F.lit(0))
     return F.when(text.rlike(SALE_TIME_PATTERN), ts)
 
 

@@ -65,5 +65,10 @@ def name_conflicts(products: DataFrame, id_col: str, name_col: str) -> DataFrame
 
 
 def insert_if_absent(existing: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """Rows of ``incoming`` whose key is not yet in ``existing``."""
-    return incoming.join(existing.select(key), key, "left_anti")
+    """Rows of ``incoming`` whose key is not yet in ``existing``.
+
+    The stored keys are first cut down to the incoming ones, so that a small
+    batch never makes a large table move.
+    """
+    known = existing.select(key).join(incoming.select(key), key, "left_semi")
+    return incoming.join(known, key, "left_anti")

@@ -92,15 +92,13 @@ def first_per_key(df: DataFrame, key: list[str], order=None) -> DataFrame:
                 .select(*df.columns)
 
 
-def last_load_first_line(df: DataFrame, key: list[str]) -> DataFrame:
-    """Per key, the first arrived line of the latest load holding the key.
+def first_values(df: DataFrame, key: list[str], columns: list[str], order) -> DataFrame:
+    """``columns`` of the row with the lowest ``order`` of every key.
 
-    Applying loads one after another leaves every key with the quantity of
-    its latest load's first line; this picks that line for a whole run of
-    loads in one aggregation.
+    For a unique ``order`` this is :func:`first_per_key` on fewer columns.  Each
+    number has its own ``min_by``, which Spark can aggregate by hashing alone.
     """
-    order = F.struct((-F.col("load_id")).alias("neg_load"), F.col("ingest_seq").alias("seq"))
-    return first_per_key(df, key, order)
+    return df.groupBy(*key).agg(*[F.min_by(c, order).alias(c) for c in columns])
 
 
 def dedup_sales(enriched: DataFrame) -> DataFrame:

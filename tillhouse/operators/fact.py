@@ -4,8 +4,8 @@ A fact row is one sale key with the supplier and store of its product,
 ``time_id = order_id`` and the quantity and amount of the kept line.  The
 stored table is partitioned by ``sale_month``: yyyymm of the order's row in the
 time dimension.  That row never changes, so a key never moves partition; a
-merge finds the partitions it touches from its own orders and rewrites only
-those, and reports on one year read only that year's partitions.
+merge finds the months it touches from its own orders and reads and writes only
+those, and reports on one year read only that year's files.
 
 Merging a batch into a stored fact: a new key is inserted with all its
 columns; an existing key keeps supplier_id, store_id, time_id (and its
@@ -32,10 +32,6 @@ def fact_rows(kept: DataFrame) -> DataFrame:
         F.col("order_id").alias("time_id"), "store_id", "quantity", "total_sale")
 
 
-def fact_sales(kept: DataFrame) -> DataFrame:
-    return fact_rows(kept)
-
-
 def month_key(ts) -> F.Column:
     """yyyymm of a timestamp, the fact's storage partition value."""
     return (F.year(ts) * 100 + F.month(ts)).cast("int")

@@ -15,7 +15,7 @@ one id, the first in feed order (lowest ``ingest_seq``) wins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import is_blank, parse_price, too_long
@@ -168,6 +168,27 @@ def first_refresh_rows(refresh_feed: DataFrame) -> DataFrame:
             .select("product_id", *[F.col(f"r.{c}").alias(c) for c in fields]))
 
 
+def product_history(products: DataFrame, refresh_feed: DataFrame) -> DataFrame:
+    """Every version of every product, from ``valid_from`` until before ``valid_to``.
+
+    The master's row is valid from 0 and an accepted refresh row from its
+    ``refresh_id``, unless it repeats the version before.  The last version has
+    no end.  A product has at most one row per refresh, so its window is short.
+    """
+    values = [c for c in PRODUCT_COLUMNS if c != "product_id"]
+    rows = products.select(*PRODUCT_COLUMNS, F.lit(0).alias("valid_from")).unionByName(
+        accepted_refresh_rows(refresh_feed).withColumnRenamed("refresh_id", "valid_from"))
+    in_order = Window.partitionBy("product_id").orderBy("valid_from")
+    before = F.lag(F.struct(*values)).over(in_order)
+    versions = rows.withColumn("same", before.eqNullSafe(F.struct(*values))).where(~F.col("same")).drop("same")
+    return versions.withColumn("valid_to", F.lead("valid_from").over(in_order))
+
+
+def delivery_key_repeats(deliveries: DataFrame) -> DataFrame:
+    """Product ids on two or more lines of one delivery, with the number of lines."""
+    return repeated_keys(deliveries.where(F.col("product_id").isNotNull()), ["delivery_id", "product_id"])
+
+
 def price_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Products present before and after whose price differs."""
     old = before.select("product_id", F.col("price").alias("old_price"))

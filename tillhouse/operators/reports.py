@@ -1,14 +1,14 @@
 """The analysis reports over the star schema.
 
-Each report joins the sales fact to the dimensions it needs.  Reports that
+Each report joins the sales fact to the dimensions it needs; years, quarters and
+months come from the fact's own storage month.  Reports that
 group by names first aggregate the fact by the underlying ids (a partial
 aggregation that shrinks the data to one row per id combination), then join
 the small per-id result to the name dimensions and aggregate again by name,
 because several ids may share a name and then merge.  Sorting and limits are
 applied last.
 
-``wh`` is anything with ``read(table_name) -> DataFrame`` (a
-:class:`~tillhouse.plans.warehouse.Warehouse`, or a dict wrapper in tests).
+``wh`` is a :class:`~tillhouse.plans.warehouse.Warehouse`.
 """
 
 from __future__ import annotations
@@ -28,16 +28,21 @@ def _fact(wh) -> DataFrame:
     return wh.read("fact_sales")
 
 
-def _fact_of_year(wh, year: int) -> DataFrame:
-    """Fact rows that can belong to ``year``: only that year's partitions are read.
+def _months(year: int) -> list[int]:
+    return [year * 100 + month for month in range(1, 13)]
 
-    The fact is partitioned by the month of each order's time row, so the
-    partition filter is exact; the join to the time dimension still decides.
+
+def _dated_fact(wh, year: int | None = None) -> DataFrame:
+    """The fact with the year, quarter and month of each order, of one year if given.
+
+    They come from the fact's storage month, which is that of the order's row
+    in the time dimension, so no join is needed; one year reads only its files.
     """
-    if hasattr(wh, "fact_stored"):
-        months = F.col(PARTITION_COLUMN).between(year * 100 + 1, year * 100 + 12)
-        return wh.fact_stored().filter(months).select(*FACT_ONLY)
-    return _fact(wh)
+    stored = wh.fact_stored(None if year is None else _months(year))
+    month = F.col(PARTITION_COLUMN) % 100
+    return (stored.withColumn("year", F.floor(F.col(PARTITION_COLUMN) / 100).cast("int"))
+            .withColumn("month", month.cast("int"))
+            .withColumn("quarter", F.ceil(month / 3).cast("int")))
 
 
 def _times(wh, *cols) -> DataFrame:
@@ -50,8 +55,7 @@ def _money_sum(col: str, alias: str) -> F.Column:
 
 def sales_in_year(wh, year: int = 2019) -> DataFrame:
     """Fact rows whose order falls in ``year`` (by the time dimension)."""
-    in_year = _times(wh, "year").filter(F.col("year") == year).select("time_id")
-    return _fact_of_year(wh, year).join(in_year, "time_id", "left_semi").select(*FACT_ONLY)
+    return wh.fact_stored(_months(year)).select(*FACT_ONLY)
 
 
 def wide_sales(wh) -> DataFrame:
@@ -75,9 +79,8 @@ def top_products(wh, year: int = 2019, k: int = 5) -> DataFrame:
     product dimension after the top k is chosen, so ids sharing a name stay
     separate groups.
     """
-    in_year = _times(wh, "year", "month", "weekend").filter(F.col("year") == year)
-    groups = (_fact_of_year(wh, year).select("time_id", "product_id", "total_sale")
-              .join(in_year, "time_id")
+    groups = (_dated_fact(wh, year).select("time_id", "product_id", "month", "total_sale")
+              .join(_times(wh, "weekend"), "time_id")
               .groupBy("product_id", "month", "weekend")
               .agg(_money_sum("total_sale", "revenue")))
     order = [F.col("revenue").desc(), F.col("product_id"), F.col("month"), F.col("weekend")]
@@ -87,20 +90,15 @@ def top_products(wh, year: int = 2019, k: int = 5) -> DataFrame:
                .select("product_name", "month", "weekend", "revenue"))
 
 
-def _by_store_time(wh, time_cols, year=None) -> DataFrame:
-    times = _times(wh, *time_cols)
-    if year is not None:
-        times = times.filter(F.col("year") == year)
-    fact = _fact(wh) if year is None else _fact_of_year(wh, year)
-    per_id = (fact.select("time_id", "store_id", "total_sale")
-              .join(times, "time_id")
-              .groupBy("store_id", *time_cols).agg(F.sum("total_sale").alias("_rev")))
+def _by_store_quarter(wh, year: int | None = None) -> DataFrame:
+    per_id = (_dated_fact(wh, year).groupBy("store_id", "year", "quarter")
+              .agg(F.sum("total_sale").alias("_rev")))
     return per_id.join(wh.read("dim_store"), "store_id")
 
 
 def store_quarterly_revenue(wh, year: int = 2019) -> DataFrame:
     """Revenue per quarter and store name in one year."""
-    rows = _by_store_time(wh, ["year", "quarter"], year)
+    rows = _by_store_quarter(wh, year)
     return (rows.groupBy("year", "quarter", "store_name")
                 .agg(_money_sum("_rev", "total_revenue"))
                 .orderBy("year", "quarter", "store_name"))
@@ -108,7 +106,7 @@ def store_quarterly_revenue(wh, year: int = 2019) -> DataFrame:
 
 def store_quarterly_sales(wh) -> DataFrame:
     """Revenue per store name, year and quarter over all years."""
-    rows = _by_store_time(wh, ["year", "quarter"])
+    rows = _by_store_quarter(wh)
     return (rows.groupBy("store_name", "year", "quarter")
                 .agg(_money_sum("_rev", "total_quarterly_sales"))
                 .orderBy("store_name", "year", "quarter"))
@@ -136,9 +134,7 @@ def supplier_contribution(wh) -> DataFrame:
 
 def seasonal_product_sales(wh) -> DataFrame:
     """Revenue per season and product name, years pooled."""
-    per_id = (_fact(wh).select("time_id", "product_id", "total_sale")
-              .join(_times(wh, "month"), "time_id")
-              .groupBy(season(F.col("month")).alias("season"), "product_id")
+    per_id = (_dated_fact(wh).groupBy(season(F.col("month")).alias("season"), "product_id")
               .agg(F.sum("total_sale").alias("_rev")))
     named = per_id.join(wh.read("dim_product").select("product_id", "product_name"),
                         "product_id")
@@ -148,9 +144,7 @@ def seasonal_product_sales(wh) -> DataFrame:
 
 
 def monthly_store_supplier_sales(wh) -> DataFrame:
-    per_id = (_fact(wh).select("time_id", "store_id", "supplier_id", "total_sale")
-              .join(_times(wh, "year", "month"), "time_id")
-              .groupBy("store_id", "supplier_id", "year", "month")
+    per_id = (_dated_fact(wh).groupBy("store_id", "supplier_id", "year", "month")
               .agg(F.sum("total_sale").alias("_rev")))
     named = (per_id.join(wh.read("dim_store"), "store_id")
                    .join(wh.read("dim_supplier"), "supplier_id"))
@@ -184,9 +178,7 @@ def revenue_rollup(wh) -> DataFrame:
     The fact is aggregated to the leaf (year, store, supplier, product names)
     first; the rollup then expands only those leaf rows.
     """
-    per_id = (_fact(wh).select("time_id", "store_id", "supplier_id", "product_id", "total_sale")
-              .join(_times(wh, "year"), "time_id")
-              .groupBy("year", "store_id", "supplier_id", "product_id")
+    per_id = (_dated_fact(wh).groupBy("year", "store_id", "supplier_id", "product_id")
               .agg(F.sum("total_sale").alias("_rev")))
     named = (per_id.join(wh.read("dim_store"), "store_id")
                    .join(wh.read("dim_supplier"), "supplier_id")
@@ -201,9 +193,7 @@ def revenue_rollup(wh) -> DataFrame:
 def half_year_product_sales(wh) -> DataFrame:
     """Revenue and units per year, product name and half (H1, H2)."""
     half = F.when(F.col("month") <= 6, F.lit("H1")).otherwise(F.lit("H2"))
-    per_id = (_fact(wh).select("time_id", "product_id", "total_sale", "quantity")
-              .join(_times(wh, "year", "month"), "time_id")
-              .groupBy("year", half.alias("half_year"), "product_id")
+    per_id = (_dated_fact(wh).groupBy("year", half.alias("half_year"), "product_id")
               .agg(F.sum("total_sale").alias("_rev"), F.sum("quantity").alias("_qty")))
     named = per_id.join(wh.read("dim_product").select("product_id", "product_name"),
                         "product_id")
@@ -288,3 +278,18 @@ def customer_purchase_summary(wh) -> DataFrame:
                          "customer_id")
             .select("customer_id", "customer_name", "orders", "sale_lines", "revenue",
                     "first_sale_date", "last_sale_date"))
+
+
+def customer_retention(wh) -> DataFrame:
+    """How many customers of each first-purchase month buy again in each later month."""
+    month = F.make_date(F.floor(F.col(PARTITION_COLUMN) / 100).cast("int"),
+                        (F.col(PARTITION_COLUMN) % 100).cast("int"), F.lit(1))
+    active = wh.fact_stored().select("customer_id", month.alias("month")).distinct()
+    cohorts = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return (active.join(cohorts, "customer_id")
+            .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_later"))
+            .agg(F.count(F.lit(1)).alias("customers"))
+            .join(sizes, "cohort_month")
+            .select("cohort_month", "months_later", "cohort_size", "customers",
+                    (F.col("customers") / F.col("cohort_size")).alias("retention")))

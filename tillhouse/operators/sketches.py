@@ -21,10 +21,10 @@ QUANTILE_ACCURACY = 10_000
 TOP_K_TRACKED = 10_000
 
 
-def approx_distinct_customers(fact: DataFrame, dim_time: DataFrame, dim_store: DataFrame) -> DataFrame:
-    per_id = (fact.select("time_id", "store_id", "customer_id")
-              .join(dim_time.select("time_id", "year", "month"), "time_id")
-              .groupBy("store_id", "year", "month")
+def approx_distinct_customers(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """``fact`` has its storage month (yyyymm) in ``sale_month``."""
+    per_id = (fact.groupBy("store_id", F.floor(F.col("sale_month") / 100).cast("int").alias("year"),
+                           (F.col("sale_month") % 100).cast("int").alias("month"))
               .agg(F.hll_sketch_agg("customer_id", HLL_LG_K).alias("sk")))
     return (per_id.join(dim_store, "store_id")
             .groupBy("store_name", "year", "month")

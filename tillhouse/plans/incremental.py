@@ -40,9 +40,7 @@ def incremental_load(wh: Warehouse, staged: DataFrame, products: DataFrame,
                                   master_dims=(i == 0)))
         log = spark.createDataFrame([(int(x),) for x in step], "load_id int").select(
             "load_id", F.current_timestamp().alias("applied_at"))
-        log.write.mode("errorifexists" if wh.is_new("load_log") else "append").parquet(
-            wh.path("load_log"))
-        wh.written("load_log")
+        wh.append("load_log", log.coalesce(1))
     return results
 
 

@@ -12,23 +12,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions import parse_price, parse_sale_time
 from tillhouse.operators import baskets, dimensions, enrich, ingest, quality, reports, sketches
-from tillhouse.operators.fact import fact_rows, fact_sales, order_months
+from tillhouse.operators.fact import fact_rows, order_months
 from tillhouse.plans.incremental import incremental_load, load_reconciliation
 from tillhouse.plans.warehouse import (
-    PARTITION_COLUMN, Warehouse, load_lines, merge_into_fact,
+    INPUT_TABLES, PARTITION_COLUMN, TABLES, LoadCounts, Warehouse, load_lines, merge_into_fact,
 )
-from tillhouse.session import configure, new_run_dir
+from tillhouse.session import configure, folder_exists, new_run_dir
 from tillhouse.sources import (
     read_customer_feed, read_product_feed, read_product_refresh_feed, read_txn_lines,
     stage_transactions,
 )
+from tillhouse.sources.csv_feeds import ingest_customers_csv, ingest_products_csv, stage_transactions_csv
 
 REPORT_YEAR = 2019
 UPSERT_SPLIT_LOAD = 150
@@ -73,54 +73,48 @@ def load_masters(spark: SparkSession, f: Feeds, root: str) -> Masters:
                    spark.read.schema(schemas.CUSTOMERS).parquet(f"{root}/customers"), root)
 
 
-_MASTERS: dict = {}
-_WAREHOUSES: dict = {}
+_BUILT: dict[tuple, object] = {}
 
 
-def _session_key(spark: SparkSession, tables_dir: str) -> tuple:
-    return (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+def feed_state(spark: SparkSession, tables_dir: str) -> tuple:
+    """What the feed files look like now: count, total size and last change of each feed."""
+    f = feeds(spark, tables_dir)
+    states = None
+    for name, feed in vars(f).items():
+        files = feed.select("_metadata.file_path", "_metadata.file_size",
+                            "_metadata.file_modification_time").distinct()
+        state = files.agg(F.lit(name).alias("feed"), F.count(F.lit(1)), F.sum("file_size"),
+                          F.max("file_modification_time"))
+        states = state if states is None else states.union(state)
+    return tuple(sorted(tuple(r) for r in states.collect()))
 
 
-def _still_there(read) -> bool:
-    """True when a cached table can still be read (its folder was not removed)."""
-    try:
-        read()
-        return True
-    except AnalysisException:
-        return False
+def _built_once(kind: str, spark: SparkSession, tables_dir: str, make):
+    """What ``make`` returned for this folder, made anew when its feeds have changed."""
+    key = (kind, spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+    state = feed_state(spark, tables_dir)
+    if key not in _BUILT or _BUILT[key][0] != state or not folder_exists(spark, _BUILT[key][1].root):
+        _BUILT[key] = (state, make())
+    return _BUILT[key][1]
 
 
 def masters_for(spark: SparkSession, tables_dir: str) -> Masters:
-    """Accepted master tables of a tables folder, written once per session."""
-    key = _session_key(spark, tables_dir)
-    if key in _MASTERS and not _still_there(
-            lambda: spark.read.schema(schemas.PRODUCTS).parquet(f"{_MASTERS[key].root}/products")):
-        del _MASTERS[key]
-    if key not in _MASTERS:
-        _MASTERS[key] = load_masters(spark, feeds(spark, tables_dir),
-                                     new_run_dir(spark, "master"))
-    return _MASTERS[key]
-
-
-def build(spark: SparkSession, tables_dir: str) -> tuple[Warehouse, object]:
+    """Accepted master tables of a tables folder, as its feeds now are."""
+    return _built_once("masters", spark, tables_dir, lambda: load_masters(
+        spark, feeds(spark, tables_dir), new_run_dir(spark, "master")))
+
+
+def build(spark: SparkSession, tables_dir: str) -> tuple[Warehouse, LoadCounts]:
     """Run the whole load into a new, empty warehouse."""
     f = feeds(spark, tables_dir)
     m = masters_for(spark, tables_dir)
     wh = Warehouse.create(spark, new_run_dir(spark, "warehouse"))
-    counts = load_lines(wh, f.txn_lines, m.products, m.customers)
-    wh.register_views()
-    return wh, counts
+    return wh, load_lines(wh, f.txn_lines, m.products, m.customers)
 
 
 def warehouse_for(spark: SparkSession, tables_dir: str) -> Warehouse:
-    """The warehouse of a tables folder, built once per session."""
-    key = _session_key(spark, tables_dir)
-    if key in _WAREHOUSES and not _still_there(
-            lambda: spark.read.schema(schemas.DIM_STORE).parquet(_WAREHOUSES[key].path("dim_store"))):
-        del _WAREHOUSES[key]
-    if key not in _WAREHOUSES:
-        _WAREHOUSES[key] = build(spark, tables_dir)[0]
-    return _WAREHOUSES[key]
+    """The warehouse of a tables folder, as its feeds now are."""
+    return _built_once("warehouse", spark, tables_dir, lambda: build(spark, tables_dir)[0])
 
 
 def _metrics(spark: SparkSession, counts) -> DataFrame:
@@ -206,6 +200,20 @@ def run_refresh_product_master(spark, tables_dir):
     return spark.read.schema(schemas.PRODUCTS).parquet(f"{root}/products")
 
 
+def run_product_history(spark, tables_dir):
+    """Write and read back every version of every product across the refreshes."""
+    root = new_run_dir(spark, "product-history")
+    ingest.product_history(masters_for(spark, tables_dir).products,
+                           feeds(spark, tables_dir).product_refresh).write.parquet(root)
+    return spark.read.parquet(root)
+
+
+def run_product_key_repeats(spark, tables_dir):
+    """Product ids that make a delivery's load fail, for every product file as delivered."""
+    return ingest.delivery_key_repeats(
+        spark.read.parquet(f"{tables_dir.rstrip('/')}/product_delivery.parquet"))
+
+
 def run_price_changes(spark, tables_dir):
     return ingest.price_changes(masters_for(spark, tables_dir).products,
                                 refreshed_products(spark, tables_dir))
@@ -237,8 +245,11 @@ def run_reload_with_master_refresh(spark, tables_dir):
 # ------------------------------------------------------------------ staged lines
 
 def run_stage_transactions(spark, tables_dir):
-    staged, _ = stage_transactions(spark, feeds(spark, tables_dir).txn_lines,
-                                   new_run_dir(spark, "staging") + "/txn_lines")
+    """Stage the feed; the number of staged rows goes to ``staging_counts`` beside the table."""
+    root = new_run_dir(spark, "staging")
+    staged, rows = stage_transactions(spark, feeds(spark, tables_dir).txn_lines, f"{root}/txn_lines")
+    spark.createDataFrame([("txn_lines", rows)], "table_name string, row_count bigint").write.parquet(
+        f"{root}/staging_counts")
     return staged
 
 
@@ -293,6 +304,58 @@ def run_build_warehouse(spark, tables_dir):
     return wh.table_counts()
 
 
+def run_create_tables(spark, tables_dir):
+    """Rows of all nine tables when created, loaded, created again, and reset."""
+    f = feeds(spark, tables_dir)
+    m = masters_for(spark, tables_dir)
+    root = new_run_dir(spark, "tables")
+    tables = (*INPUT_TABLES, *TABLES)
+
+    def counts(wh: Warehouse, stage: str) -> list[tuple]:
+        return [(r.table_name, stage, r.row_count) for r in wh.table_counts(tables).collect()]
+
+    wh = Warehouse.create(spark, root)
+    rows = counts(wh, "rows_created")
+    for name, table in zip(INPUT_TABLES, (f.txn_lines, m.products, m.customers)):
+        wh.append(name, table)
+    load_lines(wh, *(wh.read(name) for name in INPUT_TABLES))
+    rows += counts(wh, "rows_loaded")
+    rows += counts(Warehouse.create(spark, root), "rows_kept")
+    rows += counts(Warehouse.create(spark, root, reset=True), "rows_reset")
+    stages = ["rows_created", "rows_loaded", "rows_kept", "rows_reset"]
+    return (spark.createDataFrame(rows, "table_name string, stage string, n bigint")
+            .groupBy("table_name").pivot("stage", stages).agg(F.first("n")))
+
+
+def load_from_csv(spark: SparkSession, products: str, customers: str, transactions: str, root: str,
+                  load_id: int = 1) -> tuple[Warehouse, LoadCounts]:
+    """Load a warehouse under ``root`` from CSV files; each path may name a folder of files.
+
+    Transactions are checked first: files with an unreadable number, and a
+    repeated product id, end the load before it writes anything of theirs.  The
+    rows set aside stay beside the tables, with their reasons.
+    """
+    configure(spark)
+    accepted, rejects = ingest_products_csv(spark, products)
+    buyers, buyer_rejects = ingest_customers_csv(spark, customers)
+    run = f"{root.rstrip('/')}/load-{load_id}"
+    staged, _ = stage_transactions_csv(spark, transactions, f"{run}/transactions", load_id)
+    for name, rows in (("products", accepted), ("product_rejects", rejects), ("customers", buyers),
+                       ("customer_rejects", buyer_rejects)):
+        rows.write.mode("overwrite").parquet(f"{run}/{name}")
+    wh = Warehouse.create(spark, f"{root.rstrip('/')}/warehouse")
+    return wh, load_lines(wh, staged, spark.read.schema(schemas.PRODUCTS).parquet(f"{run}/products"),
+                          spark.read.schema(schemas.CUSTOMERS).parquet(f"{run}/customers"))
+
+
+def run_load_csv(spark, tables_dir):
+    """Load a folder that holds ``products``, ``customers`` and ``transactions`` as CSV files."""
+    d = tables_dir.rstrip("/")
+    wh, _ = load_from_csv(spark, f"{d}/products", f"{d}/customers", f"{d}/transactions",
+                          new_run_dir(spark, "csv-load"))
+    return wh.fact()
+
+
 def run_load_audit(spark, tables_dir):
     _, counts = build(spark, tables_dir)
     return _metrics(spark, counts)
@@ -351,8 +414,7 @@ def run_upsert_sales(spark, tables_dir, split_load: int = UPSERT_SPLIT_LOAD):
                          m.products, m.customers)
     months = order_months(dimensions.order_times(late), wh.read("dim_time"))
     incoming = fact_rows(enrich.dedup_sales(late)).join(months, "time_id")
-    merge_into_fact(wh, incoming, insert_only=False,
-                staging_path=new_run_dir(spark, "upsert-staging"), months=months)
+    merge_into_fact(wh, incoming, insert_only=False, months=months)
     return wh.fact()
 
 
@@ -377,13 +439,14 @@ run_revenue_rollup = _report(reports.revenue_rollup)
 run_half_year_product_sales = _report(reports.half_year_product_sales)
 run_sales_spikes = _report(reports.sales_spikes, factor=2)
 run_daily_sales_spikes = _report(reports.daily_sales_spikes, factor=2)
+run_customer_retention = _report(reports.customer_retention)
 run_store_daily_revenue = _report(reports.store_daily_revenue)
 run_customer_purchase_summary = _report(reports.customer_purchase_summary)
 
 
 def run_store_quarterly_sales_view(spark, tables_dir):
     """Register the store_quarterly_sales view and read it through SQL."""
-    reports.register_store_quarterly_view(warehouse_for(spark, tables_dir))
+    warehouse_for(spark, tables_dir).register_views()
     return spark.sql(f"SELECT * FROM {reports.VIEW_NAME} ORDER BY store_name, year, quarter")
 
 
@@ -412,7 +475,7 @@ def run_association_rules(spark, tables_dir):
 
 def run_approx_distinct_customers(spark, tables_dir):
     wh = warehouse_for(spark, tables_dir)
-    return sketches.approx_distinct_customers(wh.fact(), wh.read("dim_time"), wh.read("dim_store"))
+    return sketches.approx_distinct_customers(wh.fact_stored(), wh.read("dim_store"))
 
 
 def run_approx_sale_quantiles(spark, tables_dir):
@@ -457,11 +520,10 @@ def write_report_pack(wh: Warehouse, out_root: str) -> DataFrame:
 
 def run_report_pack(spark, tables_dir):
     wh = warehouse_for(spark, tables_dir)
-    wh.register_views()
     return write_report_pack(wh, new_run_dir(spark, "reports"))
 
 
 __all__ = [n for n in dir() if n.startswith("run_")] + [
-    "feeds", "masters_for", "warehouse_for", "build", "write_report_pack", "fact_sales",
+    "feeds", "masters_for", "warehouse_for", "build", "write_report_pack",
     "PARTITION_COLUMN", "schemas",
 ]

@@ -1,12 +1,17 @@
 """The warehouse store and the load step every load mode shares.
 
 A :class:`Warehouse` is a folder of Parquet tables: five dimensions, the
-sales fact (partitioned by ``sale_month``), the quarantine of rejected lines
-and a log of applied loads.  :func:`load_lines` applies one batch of staged
-lines: it classifies them against master data, appends the rejects to the
-quarantine, adds new dimension keys (dimensions before the fact), then merges
-the batch into the fact.  Every step is idempotent, so replaying a batch that
-failed half way changes nothing that was already right.
+sales fact, the staged lines and master data if they are kept there, the
+quarantine of rejected lines, a log of applied loads and the counts of every load.  :func:`load_lines` applies one batch of staged lines:
+it classifies them against master data, appends the rejects to the quarantine,
+adds new dimension keys (dimensions before the fact), then merges the batch
+into the fact.  Every step is idempotent, so replaying a batch that failed half
+way changes nothing that was already right.
+
+The fact is stored by month, in versions.  A merge writes new files for the
+months it touches, once, and then appends one file to the table ``fact_log``
+that names them.  Only that last write makes them part of the fact: a stop
+before it leaves the fact as it was, and readers keep the files they opened.
 """
 
 from __future__ import annotations
@@ -17,99 +22,148 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
+)
 
 from tillhouse import schemas
 from tillhouse.operators import dimensions as dims
-from tillhouse.operators.enrich import (
-    ENRICHED_COLUMNS, classify_lines, first_per_key, rejected_lines,
-)
+from tillhouse.operators.enrich import classify_lines, first_values, rejected_lines
 from tillhouse.operators.fact import (
     FACT_COLUMNS, PARTITION_COLUMN, batch_months, fact_rows, merge_sales, new_sales,
     order_months,
 )
-from tillhouse.schemas import SALE_KEY
+from tillhouse.schemas import PAYLOAD, SALE_KEY
+from tillhouse.session import list_folder, remove_folder
 from tillhouse.sources.feeds import spread
 
 QUARANTINE = StructType(list(schemas.TXN_LINES.fields[:6])
                         + [StructField("reason", schemas.StringType(), True)])
 LOAD_LOG = StructType([StructField("load_id", IntegerType(), True),
                        StructField("applied_at", TimestampType(), True)])
+LOAD_COUNTS = StructType([StructField("loaded_at", TimestampType(), True),
+                          StructField("metric", StringType(), True),
+                          StructField("value", LongType(), True)])
+# One row for each month that a merge wrote: where its files are, and whether
+# they replace the month's earlier files or add to them.
+FACT_LOG = StructType([StructField("merge_id", LongType(), True),
+                       StructField("sale_month", IntegerType(), True),
+                       StructField("version", StringType(), True),
+                       StructField("replaces", BooleanType(), True)])
 
 DIMENSIONS = ("dim_product", "dim_customer", "dim_supplier", "dim_store", "dim_time")
 TABLES = DIMENSIONS + ("fact_sales",)
+INPUT_TABLES = ("transactions", "products", "customers")
 DIM_KEYS = {"dim_product": "product_id", "dim_customer": "customer_id",
             "dim_supplier": "supplier_id", "dim_store": "store_id", "dim_time": "time_id"}
 SCHEMAS = {
     "dim_product": schemas.DIM_PRODUCT, "dim_customer": schemas.DIM_CUSTOMER,
     "dim_supplier": schemas.DIM_SUPPLIER, "dim_store": schemas.DIM_STORE,
     "dim_time": schemas.DIM_TIME, "quarantine": QUARANTINE, "load_log": LOAD_LOG,
+    "load_counts": LOAD_COUNTS, "fact_log": FACT_LOG,
+    "transactions": schemas.TXN_LINES, "products": schemas.PRODUCTS, "customers": schemas.CUSTOMERS,
 }
 FACT_STORED = StructType(list(schemas.FACT_SALES.fields)
                          + [StructField(PARTITION_COLUMN, IntegerType(), True)])
 
 
 class Warehouse:
-    """A star schema stored as Parquet tables under ``root``."""
+    """A star schema stored as Parquet tables under ``root``.
+
+    Open an existing one with ``Warehouse(spark, root)``, from any session and
+    after any stop.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._absent: set[str] = set()
+        self.published = False
+        self._written: set[str] = set()  # fact versions written through this object
+        self._replaced: list[str] = []  # folders that the last merge replaced
 
     @classmethod
-    def create(cls, spark: SparkSession, root: str) -> "Warehouse":
-        """A new, empty warehouse in a folder that does not exist yet.
+    def create(cls, spark: SparkSession, root: str, reset: bool = False) -> "Warehouse":
+        """Create all tables, empty and typed; existing tables keep their rows.
 
-        Its tables are written by the first load step (dimensions, then the
-        fact); until then they read as empty tables with their schema.
+        ``reset=True`` empties existing tables as well.
         """
         wh = cls(spark, root)
-        wh._absent = set(SCHEMAS) | {"fact_sales"}
+        mode = "overwrite" if reset else "ignore"
+        for name, schema in SCHEMAS.items():
+            spark.createDataFrame([], schema).coalesce(1).write.mode(mode).parquet(wh.path(name))
         return wh
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def written(self, name: str) -> None:
-        self._absent.discard(name)
-
-    def is_new(self, name: str) -> bool:
-        """True while a table of a newly created warehouse has not been written."""
-        return name in self._absent
-
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        if name in self._absent:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(name))
-
     def read(self, name: str) -> DataFrame:
         if name == "fact_sales":
             return self.fact()
-        return self._read(name, SCHEMAS[name])
-
-    def fact_stored(self) -> DataFrame:
-        """The fact with its storage partition column."""
-        return self._read("fact_sales", FACT_STORED)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(self.path(name))
+
+    def _fact_folders(self) -> tuple[int, dict[int, list[str]]]:
+        """The last merge's id, and the folders of each month's current files."""
+        folders: dict[int, list[str]] = {}
+        last = 0
+        for r in sorted(self.read("fact_log").collect()):
+            last = r.merge_id
+            folder = f"{self.path('fact_sales')}/version={r.version}/{PARTITION_COLUMN}={r.sale_month}"
+            folders[r.sale_month] = [*([] if r.replaces else folders.get(r.sale_month, [])), folder]
+        return last, folders
+
+    def fact_stored(self, months: list[int] | None = None) -> DataFrame:
+        """The fact with its storage month; only the files of ``months`` when given."""
+        _, folders = self._fact_folders()
+        paths = [f for month, some in folders.items() if months is None or month in months for f in some]
+        if not paths:
+            return self.spark.createDataFrame([], FACT_STORED)
+        return (self.spark.read.schema(FACT_STORED).option("basePath", self.path("fact_sales"))
+                .parquet(*paths).select(*FACT_COLUMNS, PARTITION_COLUMN))
+
+    def write_fact(self, rows: DataFrame, replaces: bool) -> None:
+        """Write months of the fact as a new version, then make it current.
+
+        Files that the merge before this one replaced are removed, if this
+        object wrote them: readers opened since then never use them.
+        """
+        version = uuid.uuid4().hex[:12]
+        folder = f"{self.path('fact_sales')}/version={version}"
+        rows.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(folder)
+        self._written.add(version)
+        months = [int(name.partition("=")[2]) for name in list_folder(self.spark, folder)
+                  if name.startswith(f"{PARTITION_COLUMN}=")]
+        if not months:
+            return
+        last, before = self._fact_folders()
+        log = self.spark.createDataFrame([(last + 1, m, version, replaces) for m in months], FACT_LOG)
+        self.append("fact_log", log.coalesce(1))
+        for old in self._replaced:
+            remove_folder(self.spark, old)
+        gone = [f for m in months for f in before.get(m, [])] if replaces else []
+        self._replaced = [f for f in gone if f.split("version=")[1].split("/")[0] in self._written]
 
     def fact(self) -> DataFrame:
         return self.fact_stored().select(*FACT_COLUMNS)
 
-    def table_counts(self) -> DataFrame:
-        """Rows of each warehouse table, one row per table."""
+    def table_counts(self, tables: tuple[str, ...] = TABLES) -> DataFrame:
+        """Rows of each table, one row per table."""
         parts = [self.read(t).agg(F.count(F.lit(1)).alias("row_count"))
-                 .select(F.lit(t).alias("table_name"), "row_count") for t in TABLES]
+                 .select(F.lit(t).alias("table_name"), "row_count") for t in tables]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
 
     def applied_loads(self) -> DataFrame:
-        return self._read("load_log", LOAD_LOG)
+        return self.read("load_log")
 
     def register_views(self) -> None:
-        """Expose every table (and the quarterly store view) to SQL."""
+        """Expose every table and the quarterly store view to SQL, now and after each later load."""
         from tillhouse.operators.reports import register_store_quarterly_view
+        self.published = True
         for t in TABLES:
             self.read(t).createOrReplaceTempView(t)
         register_store_quarterly_view(self)
@@ -149,74 +203,47 @@ def _metrics(observation: Observation, written: DataFrame, names: tuple[str, ...
         raise
 
 
-def _first_or_append(wh: Warehouse, name: str) -> str:
-    """Write mode for a table: a new warehouse's first write must not find the table."""
-    return "errorifexists" if wh.is_new(name) else "append"
-
-
 def _append_new(wh: Warehouse, name: str, incoming: DataFrame) -> int:
     """Append rows whose key the table lacks; returns how many were added."""
     key = DIM_KEYS.get(name, "ingest_seq")
     fresh = dims.insert_if_absent(wh.read(name), incoming, key)
     observed = Observation(f"{name}_added")
-    (fresh.observe(observed, F.count(F.lit(1)).alias("n"))
-     .write.mode(_first_or_append(wh, name)).parquet(wh.path(name)))
-    wh.written(name)
+    wh.append(name, fresh.observe(observed, F.count(F.lit(1)).alias("n")))
     return _metrics(observed, fresh, ("n",))["n"]
 
 
 def merge_into_fact(wh: Warehouse, incoming: DataFrame, insert_only: bool,
-                staging_path: str, months: DataFrame | None = None) -> tuple[int, int]:
+                    months: DataFrame | None = None) -> tuple[int, int]:
     """Merge fact rows (with ``sale_month``) into the stored fact.
 
     Returns (inserted, updated).  ``months`` (time_id, sale_month) of the
-    batch's orders, when given, names the touched partitions without
-    recomputing the incoming rows.  An update rewrites only the partitions the
-    batch's keys live in: the merged partitions go to ``staging_path`` first
-    and then replace those partitions, so the previous fact stays readable
-    until the new data is complete.
+    batch's orders, when given, names the touched months without recomputing
+    the incoming rows.  Only those months are read.  New keys alone are added
+    as further files; an update rewrites the months it touches.
     """
-    spark = wh.spark
-    existing = wh.fact_stored()
-    if wh.is_new("fact_sales") or existing.isEmpty():
-        observed = Observation("fact_inserted")
-        (incoming.observe(observed, F.count(F.lit(1)).alias("n"))
-         .hint("rebalance", PARTITION_COLUMN)
-         .write.mode(_first_or_append(wh, "fact_sales")).partitionBy(PARTITION_COLUMN)
-         .parquet(wh.path("fact_sales")))
-        wh.written("fact_sales")
-        return _metrics(observed, incoming, ("n",))["n"], 0
-    if insert_only:
-        observed = Observation("fact_inserted")
-        fresh = new_sales(existing, incoming)
-        (fresh.observe(observed, F.count(F.lit(1)).alias("n"))
-         .hint("rebalance", PARTITION_COLUMN)
-         .write.mode("append").partitionBy(PARTITION_COLUMN).parquet(wh.path("fact_sales")))
-        return _metrics(observed, fresh, ("n",))["n"], 0
-    # Partitions the merge touches: the months of the batch's orders (a key's
-    # partition follows its order's stored time).  One value per calendar
-    # month comes back to the driver.
+    # One value per calendar month comes back to the driver.
     source = incoming if months is None else months
-    touched = [r[PARTITION_COLUMN] for r in
-               source.select(PARTITION_COLUMN).distinct().collect()]
+    touched = [r[0] for r in source.select(PARTITION_COLUMN).distinct().collect()]
     if not touched:
         return 0, 0
-    merged = merge_sales(existing.filter(F.col(PARTITION_COLUMN).isin(touched)), incoming)
+    existing = wh.fact_stored(touched)
+    if insert_only or existing.isEmpty():
+        observed = Observation("fact_inserted")
+        fresh = new_sales(existing, incoming)
+        wh.write_fact(fresh.observe(observed, F.count(F.lit(1)).alias("n")), replaces=False)
+        return _metrics(observed, fresh, ("n",))["n"], 0
+    merged = merge_sales(existing, incoming)
     observed = Observation("fact_merged")
-    (merged.observe(observed, F.count_if(F.col("action") == "insert").alias("ins"),
-                    F.count_if(F.col("action") == "update").alias("upd"))
-     .drop("action").hint("rebalance", PARTITION_COLUMN)
-     .write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(staging_path))
+    wh.write_fact(merged.observe(observed, F.count_if(F.col("action") == "insert").alias("ins"),
+                                 F.count_if(F.col("action") == "update").alias("upd"))
+                  .drop("action"), replaces=True)
     counts = _metrics(observed, merged, ("ins", "upd"))
-    staged = spark.read.schema(FACT_STORED).parquet(staging_path)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION_COLUMN).parquet(wh.path("fact_sales")))
     return counts["ins"], counts["upd"]
 
 
 def load_lines(wh: Warehouse, lines: DataFrame, products: DataFrame, customers: DataFrame,
                *, per_load: bool = False, insert_only: bool = False,
-               staging_path: str | None = None, master_dims: bool = True) -> LoadCounts:
+               master_dims: bool = True) -> LoadCounts:
     """Apply one batch of staged lines to the warehouse.
 
     ``per_load=False`` treats the batch as one load: a sale key keeps its
@@ -227,10 +254,16 @@ def load_lines(wh: Warehouse, lines: DataFrame, products: DataFrame, customers:
     ``insert_only=True`` never changes stored fact rows (streaming loads).
     ``master_dims=False`` skips adding product, customer, supplier and store
     keys, for later steps of a run whose master data was already applied.
+
+    The counts also go to the table ``load_counts``, and views registered over
+    this warehouse follow the load.
     """
     counts = LoadCounts()
     months = None
-    classified = (classify_lines(spread(lines), products, customers)
+    # Only what the tables store is kept between the steps, no names.
+    carried = [*PAYLOAD, "status", "reason", "sale_ts", "supplier_id", "store_id", "total_sale",
+               *(["load_id"] if per_load else [])]
+    classified = (classify_lines(spread(lines), products, customers).select(*carried)
                   .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         _append_new(wh, "quarantine", rejected_lines(classified))
@@ -243,18 +276,17 @@ def load_lines(wh: Warehouse, lines: DataFrame, products: DataFrame, customers:
         counts.staged, counts.rejected, counts.unmatched = (
             totals["staged"], totals["rejected"], totals["unmatched"])
 
-        extra = ["load_id"] if per_load else []
-        enriched = (classified.filter(F.col("status") == "loadable")
-                    .select(*ENRICHED_COLUMNS, *extra))
+        loadable = classified.filter(F.col("status") == "loadable")
+        stored = ["supplier_id", "store_id", "quantity", "total_sale"]
         if per_load:
             first_line = F.struct(F.col("load_id").alias("l"), F.col("ingest_seq").alias("s"))
             last_load = F.struct((-F.col("load_id")).alias("l"), F.col("ingest_seq").alias("s"))
-            kept = first_per_key(enriched, SALE_KEY, last_load).drop("load_id")
-            times = (enriched.groupBy("order_id")
+            kept = first_values(loadable, SALE_KEY, stored, last_load)
+            times = (loadable.groupBy("order_id")
                      .agg(F.min_by("sale_ts", first_line).alias("sale_ts")))
         else:
-            kept = first_per_key(enriched, SALE_KEY)
-            times = dims.order_times(enriched)
+            kept = first_values(loadable, SALE_KEY, stored, F.col("ingest_seq"))
+            times = dims.order_times(loadable)
 
         if master_dims:
             counts.products_loaded = _append_new(wh, "dim_product", dims.dim_product(products))
@@ -262,7 +294,7 @@ def load_lines(wh: Warehouse, lines: DataFrame, products: DataFrame, customers:
                                                   dims.dim_customer(customers))
             _append_new(wh, "dim_supplier", dims.dim_supplier(products))
             _append_new(wh, "dim_store", dims.dim_store(products))
-        first_times = wh.is_new("dim_time")
+        first_times = wh.read("dim_time").isEmpty()
         _append_new(wh, "dim_time", dims.dim_time(times))
 
         # Every batch order now has its stored time row, which fixes its
@@ -270,10 +302,13 @@ def load_lines(wh: Warehouse, lines: DataFrame, products: DataFrame, customers:
         months = (batch_months(times) if first_times
                   else order_months(times, wh.read("dim_time"))).persist()
         incoming = fact_rows(kept).join(months, "time_id")
-        staging = staging_path or f"{wh.root}/_staging/fact-{uuid.uuid4().hex[:12]}"
-        counts.inserted, counts.updated = merge_into_fact(wh, incoming, insert_only, staging, months)
+        counts.inserted, counts.updated = merge_into_fact(wh, incoming, insert_only, months)
         kept_rows = counts.inserted + counts.updated if not insert_only else kept.count()
         counts.duplicate = totals["loadable"] - kept_rows
+        wh.append("load_counts", wh.spark.createDataFrame(counts.rows(), "metric string, value bigint")
+                  .select(F.current_timestamp().alias("loaded_at"), "metric", "value").coalesce(1))
+        if wh.published:
+            wh.register_views()
     finally:
         classified.unpersist()
         if months is not None:

@@ -535,3 +535,8 @@ SELECT coalesce(f.order_id, d.order_id) AS order_id,
             ELSE f.total_sale END AS total_sale
 FROM fact_sales f FULL OUTER JOIN dedup2 d
   ON f.order_id = d.order_id AND f.product_id = d.product_id AND f.customer_id = d.customer_id"""
+
+# Product ids on two or more lines of one delivery.
+PRODUCT_KEY_REPEATS_SQL = """
+SELECT delivery_id, product_id, count(*) AS row_count FROM product_delivery
+WHERE product_id IS NOT NULL GROUP BY ALL HAVING count(*) > 1"""

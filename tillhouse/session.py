@@ -61,12 +61,16 @@ def configure(spark: SparkSession) -> SparkSession:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables: the session's checkpoint dir.
 
-    Falls back to a fresh temporary folder, registered as the checkpoint dir,
-    only when the session has none (local runs and tests).
+    A session on one machine may do without the setting and gets a fresh
+    temporary folder.  On a cluster that would scatter the files, so there the
+    setting is required.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tillhouse-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
     return root
@@ -78,6 +82,28 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder of any storage that Spark reads."""
+    hadoop_path, storage = _file_system(spark, path)
+    return [status.getPath().getName() for status in storage.listStatus(hadoop_path)]
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path, storage = _file_system(spark, path)
+    return storage.exists(hadoop_path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made itself."""
+    hadoop_path, storage = _file_system(spark, path)
+    storage.delete(hadoop_path, True)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can use a local path."""
     if path.startswith("file://"):
@@ -85,7 +111,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def is_local(path: str) -> bool:
-    return path.startswith("file:") or "://" not in path and os.path.isabs(path)

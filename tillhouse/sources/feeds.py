@@ -24,12 +24,13 @@ def _text_schema(schema: StructType) -> StructType:
 
 
 def read_feed(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
-              **options) -> DataFrame:
+              with_file: bool = False, **options) -> DataFrame:
     """Read one feed with a declared schema.
 
     ``fmt='csv'`` reads text with a header line, binds fields by position and
     adds ``<column>_text`` for every non-string column so callers can report
     rows whose numbers do not parse; the typed column is null for them.
+    ``with_file`` adds the path of each row's text file as ``_file``.
     """
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
@@ -37,7 +38,7 @@ def read_feed(spark: SparkSession, path: str, schema: StructType, fmt: str = "pa
         raw = (spark.read.schema(_text_schema(schema))
                .option("header", "true").option("mode", "PERMISSIVE")
                .options(**options).csv(path))
-        cols = []
+        cols = [F.col("_metadata.file_path").alias("_file")] if with_file else []
         for f in schema.fields:
             if isinstance(f.dataType, StringType):
                 cols.append(F.col(f.name))
@@ -69,15 +70,6 @@ def read_customer_feed(spark: SparkSession, path: str, fmt: str = "parquet", **o
     return read_feed(spark, path, schemas.CUSTOMER_FEED, fmt, **options)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
-                partition_by: list[str] | None = None) -> None:
-    """Write a table as Parquet (the warehouse and master tables' format)."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:
