@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-FEED_TABLES = ("txn_lines", "product_master", "product_refresh", "customer_master")
+FEED_TABLES = ("txn_lines", "product_master", "product_refresh", "customer_master", "product_delivery")
 
 
 def duckdb_rows(tables_dir: str, sql: str):
