@@ -17,6 +17,7 @@ before it leaves the fact as it was, and readers keep the files they opened.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -89,8 +90,12 @@ class Warehouse:
         """
         wh = cls(spark, root)
         mode = "overwrite" if reset else "ignore"
-        for name, schema in SCHEMAS.items():
-            spark.createDataFrame([], schema).coalesce(1).write.mode(mode).parquet(wh.path(name))
+
+        def write_empty(name: str) -> None:
+            spark.createDataFrame([], SCHEMAS[name]).coalesce(1).write.mode(mode).parquet(wh.path(name))
+
+        with ThreadPoolExecutor(len(SCHEMAS)) as pool:  # many tiny jobs, side by side
+            list(pool.map(write_empty, SCHEMAS))
         return wh
 
     def path(self, name: str) -> str:
