@@ -210,16 +210,19 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     """Byte ranges ``first`` to ``last`` (exclusive) of repeated strings; they may overlap.
 
     ``texts`` has columns ``id``, ``text_hash`` (together they tell texts apart) and ``text``.
+    Counts are written before they are joined: Spark can then split the join of a
+    core that very many places have.
     """
     marks = map_texts(texts, ["id", "text_hash"], "text",
                       "marks array<struct<at:int,core:long,around:long>>", find_marks)
     marks = marks.select("id", "text_hash", F.inline("marks"))
-    cores = marks.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
+    cores = marks.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core").checkpoint()
     shared = marks.join(cores, "core", "left_semi").withColumn(
         "row_hash", F.xxhash64("id", "text_hash", "at")).checkpoint()
 
-    places = shared.groupBy("core", "around").agg(F.count(F.lit(1)).alias("copies"), F.min("row_hash").alias("pick"))
-    kinds = places.groupBy("core").agg(F.count(F.lit(1)).alias("kinds"))
+    places = shared.groupBy("core", "around").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("row_hash").alias("pick")).checkpoint()
+    kinds = places.groupBy("core").agg(F.count(F.lit(1)).alias("kinds")).checkpoint()
     known = shared.join(places, ["core", "around"]).join(kinds, "core")
     whole = known.where("copies > 1").select(
         "id", "text_hash", (F.col("at") - REACH).alias("first"), (F.col("at") + LENGTH).alias("last"))
