@@ -14,9 +14,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.samples import sample_per_label
 from tillhouse.llm.texts import map_texts
 
 UNKNOWN = "und"
@@ -153,11 +154,8 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     label.  Rows with a null label or text are skipped.
     """
     usable = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    by_hash = Window.partitionBy("lang").orderBy("h", "id")
-    ids = (usable.select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id"), F.xxhash64(id_col).alias("h"))
-           .withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= docs_per_language)
-           .select("id").distinct())
-    wanted = [r.id for r in ids.collect()]
+    wanted = [r.id for r in sample_per_label(usable, id_col, lang_col, docs_per_language)
+              .select("id").distinct().collect()]
     rows = (usable.where(F.col(id_col).isin(wanted))
             .select(F.col(lang_col).alias("lang"), F.substring(text_col, 1, chars_per_doc).alias("text")).collect())
     samples: dict[str, list[str]] = {}

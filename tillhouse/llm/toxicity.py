@@ -16,9 +16,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.samples import sample_per_label
 from tillhouse.llm.texts import map_texts, slices
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -108,10 +109,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     The features are the ``n_features`` that best tell the labels apart, and the
     group names.  Only their vectors reach the driver.  Null labels are skipped.
     """
-    chosen = (labels.where(F.col(label_col).isin(0, 1))
-              .select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
-              .withColumn("n", F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("id"), "id")))
-              .where(F.col("n") <= docs_per_label).drop("n"))
+    chosen = sample_per_label(labels.where(F.col(label_col).isin(0, 1)), id_col, label_col, docs_per_label).select(
+        "id", F.col("label").cast("int").alias("toxic"))
     # Bounded by docs_per_label, so safe to broadcast.
     sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
         F.broadcast(chosen), "id").select("toxic", "text")
