@@ -23,7 +23,7 @@ from tillhouse.plans.incremental import incremental_load, load_reconciliation
 from tillhouse.plans.warehouse import (
     INPUT_TABLES, PARTITION_COLUMN, TABLES, LoadCounts, Warehouse, load_lines, merge_into_fact,
 )
-from tillhouse.session import configure, folder_exists, new_run_dir
+from tillhouse.session import configure, folder_exists, new_run_dir, storage_state
 from tillhouse.sources import (
     read_customer_feed, read_product_feed, read_product_refresh_feed, read_txn_lines,
     stage_transactions,
@@ -77,16 +77,9 @@ _BUILT: dict[tuple, object] = {}
 
 
 def feed_state(spark: SparkSession, tables_dir: str) -> tuple:
-    """What the feed files look like now: count, total size and last change of each feed."""
-    f = feeds(spark, tables_dir)
-    states = None
-    for name, feed in vars(f).items():
-        files = feed.select("_metadata.file_path", "_metadata.file_size",
-                            "_metadata.file_modification_time").distinct()
-        state = files.agg(F.lit(name).alias("feed"), F.count(F.lit(1)), F.sum("file_size"),
-                          F.max("file_modification_time"))
-        states = state if states is None else states.union(state)
-    return tuple(sorted(tuple(r) for r in states.collect()))
+    """What the feed files look like now; changes when a load arrives or a feed is replaced."""
+    paths = [f"{tables_dir.rstrip('/')}/{name}.parquet" for name in Feeds.__annotations__]
+    return tuple(storage_state(spark, path) for path in paths)
 
 
 def _built_once(kind: str, spark: SparkSession, tables_dir: str, make):

@@ -93,6 +93,14 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in storage.listStatus(hadoop_path)]
 
 
+def storage_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Files, bytes and last change of a file or folder; differs after anything is added or replaced."""
+    hadoop_path, storage = _file_system(spark, path)
+    summary = storage.getContentSummary(hadoop_path)
+    changed = storage.getFileStatus(hadoop_path).getModificationTime()
+    return summary.getFileCount(), summary.getLength(), changed
+
+
 def folder_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path, storage = _file_system(spark, path)
     return storage.exists(hadoop_path)
