@@ -1,7 +1,11 @@
 import hashlib
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.llm.corpus import ODD, frame, prose, rows
+from tillhouse.llm import passages
 from tillhouse.llm.passages import LENGTH, remove_repeated
 from tillhouse.llm.suffixes import common_prefixes, suffix_array
 
@@ -36,7 +40,9 @@ def left_by_hand(texts: list[str | None]) -> dict[int, tuple]:
     return out
 
 
-def test_removes_exactly_the_repeated_strings(spark):
+@pytest.mark.parametrize("most_places", [passages.MOST_PLACES, 3])
+def test_removes_exactly_the_repeated_strings(spark, monkeypatch, most_places):
+    monkeypatch.setattr(passages, "MOST_PLACES", most_places)
     draw = random.Random(5)
     shared = [prose(s, draw.randint(60, 200)) for s in range(12)]
     texts: list[str | None] = [*ODD, "ä" * 300, "x" * 900, shared[0] * 3]
@@ -61,3 +67,14 @@ def test_repeated_ids_and_empty_tables(spark):
     got = remove_repeated(frame(spark, [one, one, (0, *two[1:]), (None, *two[1:])]))
     assert all(r.n_removed and not r.kept for r in got.collect())
     assert remove_repeated(frame(spark, [])).count() == 0
+
+
+def test_a_very_common_passage_is_no_single_group(spark, monkeypatch):
+    monkeypatch.setattr(passages, "MOST_PLACES", 20)
+    common = prose(1, 130)
+    texts = [f"{prose(100 + i, 60)}{common}{prose(900 + i, 60)}" for i in range(100)]
+    docs = frame(spark, rows(*texts)).select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"), "text")
+    sizes = passages.cut_parts(docs, passages.shared_cores(docs)).groupBy("key").count()
+    assert all(r["count"] <= 20 for r in sizes.collect())
+    got = remove_repeated(frame(spark, rows(*texts)))
+    assert {r.doc_id: (hashlib.sha256(r.kept).hexdigest(), r.n_removed, r.n_spans) for r in got.collect()} == left_by_hand(texts)

@@ -12,12 +12,17 @@ starts anywhere else.  The work is cut so that no task sees the whole corpus:
    sides becomes a sequence of short blocks.  A suffix array over the sequences
    shows which places share enough blocks to hold a common string, and those are
    compared byte by byte for where it starts and ends.
+4. Spans.  A core with very many places would be too much for one suffix array.
+   There the strings are taken in spans of neighbouring starts, and hashes that
+   Spark counts show which spans recur as a whole.  The strings of the others
+   are counted one by one.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +39,8 @@ REACH = LENGTH - CORE  # furthest that a string extends from its core, on either
 SIDE = REACH // 2
 BLOCK = 17  # bytes of a symbol; eight of them make a side
 BLOCKS = SIDE // BLOCK
+MOST_PLACES = 1000  # of one core, for a suffix array
+SPAN = 21  # string starts in a span; a whole number of spans lies around a core
 
 BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)
 BASE = np.uint64(0x9E37_79B9_7F4A_7C15)
@@ -206,38 +213,118 @@ def match_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from matched(held).to_batches()
 
 
-def repeated_ranges(texts: DataFrame) -> DataFrame:
-    """Byte ranges ``first`` to ``last`` (exclusive) of repeated strings; they may overlap.
+def cut_surroundings(texts: list[str | None], places: list[list[int]], cores: list[list[int]]) -> list[list]:
+    """All bytes that a string with the core can have, for each wanted core; ``lead`` of them come before it."""
+    out = []
+    for text, ats, names in zip(texts, places, cores):
+        data = (text or "").encode("utf-8", "surrogatepass")
+        out.append([{"at": at, "core": core, "lead": min(at, REACH), "near_text": data[max(0, at - REACH):at + LENGTH]}
+                    for at, core in zip(ats, names)])
+    return [out]
 
-    ``texts`` has columns ``id``, ``text_hash`` (together they tell texts apart) and ``text``.
+
+def hash_spans(starts: int, width: int, texts: list[bytes], leads: list[int], cores: list[list[int]],
+               nears: list[list[int]]) -> list[list]:
+    """Cut runs of ``starts`` string starts into spans of ``width``, and hash them.
+
+    A run ends ``near`` bytes before its core.  The new ``core`` of a span is the
+    hash of what all its strings have in common, and ``around`` that of all their
+    bytes.  Both depend on the old core, so no string counts twice at one place.
+    """
+    out = []
+    steps = np.arange(0, starts, width)
+    for data, lead, core, near in zip(texts, leads, cores, nears):
+        hashes = RangeHashes(data)
+        core = np.repeat(np.array(core, np.int64), len(steps))
+        near = (np.array(near, np.int64)[:, None] + steps).ravel()
+        first, last = lead - near - width + 1, lead - near  # where the strings of a span start
+        inside = (last >= 0) & (first + LENGTH <= len(data))
+        core, near, first, last = (x[inside] for x in (core, near, first, last))
+        label = mix(core.view(np.uint64) + near.astype(np.uint64) * UNBASE)
+        common = mix(hashes.of(last, first + LENGTH) + label)
+        begin, end = np.maximum(first, 0), np.minimum(last + LENGTH, len(data))
+        around = mix(hashes.of(begin, end) + (begin - first).astype(np.uint64))
+        out.append([{"near": n, "core": c, "around": r} for n, c, r in zip(
+            near.tolist(), common.view(np.int64).tolist(), around.view(np.int64).tolist())])
+    return [out]
+
+
+def count_kinds(found: DataFrame) -> DataFrame:
+    """Add to each place the ``copies`` of its surroundings, and the ``kinds`` and ``places`` of its core.
+
+    ``pick`` is the ``row_hash`` of the place that stands for all with the same surroundings.
     Counts are written before they are joined: Spark can then split the join of a
     core that very many places have.
     """
+    around = found.groupBy("core", "around").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("row_hash").alias("pick")).checkpoint()
+    kinds = around.groupBy("core").agg(
+        F.count(F.lit(1)).alias("kinds"), F.sum("copies").alias("places")).checkpoint()
+    return found.join(around, ["core", "around"]).join(kinds, "core")
+
+
+def shared_cores(texts: DataFrame) -> DataFrame:
+    """The places of all cores that occur more than once, with their counts."""
     marks = map_texts(texts, ["id", "text_hash"], "text",
                       "marks array<struct<at:int,core:long,around:long>>", find_marks)
     marks = marks.select("id", "text_hash", F.inline("marks"))
     cores = marks.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core").checkpoint()
-    shared = marks.join(cores, "core", "left_semi").withColumn(
-        "row_hash", F.xxhash64("id", "text_hash", "at")).checkpoint()
+    return count_kinds(marks.join(cores, "core", "left_semi").withColumn(
+        "row_hash", F.xxhash64("id", "text_hash", "at")).checkpoint())
+
+
+def _cut_at(texts: DataFrame, wanted: DataFrame, fields: str, cut: Callable[..., list]) -> DataFrame:
+    """What ``cut`` makes of each text with wanted places, one row for each struct of ``fields``."""
+    lists = wanted.groupBy("id", "text_hash").agg(F.collect_set(F.struct("at", "core")).alias("wanted"))
+    placed = _with_texts(texts, lists, "inner").select(
+        "*", F.col("wanted.at").alias("at"), F.col("wanted.core").alias("core"))
+    found = map_texts(placed, ["id", "text_hash"], "text", f"parts array<struct<{fields}>>", cut, also=("at", "core"))
+    return found.select("id", "text_hash", F.inline("parts"))
+
+
+def cut_parts(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """The text around the cores that a suffix array can take: at most ``MOST_PLACES`` rows have one key."""
+    wanted = known.where(f"kinds > 1 AND row_hash = pick AND places <= {MOST_PLACES}")
+    return _cut_at(texts, wanted, "key:long,start:int,before:binary,after:binary", cut_sides)
+
+
+def common_core_ranges(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Repeated ranges around cores of any number of places, found by counting hashes."""
+    nearby = _cut_at(texts, wanted, "at:int,core:long,lead:int,near_text:binary", cut_surroundings).withColumn(
+        "place", F.xxhash64("id", "text_hash", "at")).checkpoint()
+    runs = nearby.withColumn("cores", F.array("core")).withColumn("nears", F.array(F.lit(0)))
+    ranges = []
+    for starts, width in ((REACH + 1, SPAN), (SPAN, 1)):
+        hashed = map_texts(runs, ["id", "text_hash", "at", "place"], "near_text",
+                           "spans array<struct<near:int,core:long,around:long>>",
+                           partial(hash_spans, starts, width), also=("lead", "cores", "nears"))
+        known = count_kinds(hashed.select("id", "text_hash", "at", "place", F.inline("spans")).withColumn(
+            "row_hash", F.xxhash64("place", "near")).checkpoint())
+        last = F.col("at") - F.col("near")
+        ranges.append(known.where("copies > 1").select(
+            "id", "text_hash", (last - (width - 1)).alias("first"), (last + LENGTH).alias("last")))
+        open_runs = known.where("kinds > 1 AND row_hash = pick").groupBy("place").agg(
+            F.collect_set(F.struct("core", "near")).alias("open"))
+        runs = nearby.join(open_runs, "place").select(
+            nearby["*"], F.col("open.core").alias("cores"), F.col("open.near").alias("nears"))
+    return ranges[0].union(ranges[1])
 
-    places = shared.groupBy("core", "around").agg(
-        F.count(F.lit(1)).alias("copies"), F.min("row_hash").alias("pick")).checkpoint()
-    kinds = places.groupBy("core").agg(F.count(F.lit(1)).alias("kinds")).checkpoint()
-    known = shared.join(places, ["core", "around"]).join(kinds, "core")
+
+def repeated_ranges(texts: DataFrame) -> DataFrame:
+    """Byte ranges ``first`` to ``last`` (exclusive) of repeated strings; they may overlap.
+
+    ``texts`` has columns ``id``, ``text_hash`` (together they tell texts apart) and ``text``.
+    """
+    known = shared_cores(texts)
     whole = known.where("copies > 1").select(
         "id", "text_hash", (F.col("at") - REACH).alias("first"), (F.col("at") + LENGTH).alias("last"))
-    # One place stands for all with the same surroundings.
-    wanted = known.where("kinds > 1 AND row_hash = pick").groupBy("id", "text_hash").agg(
-        F.collect_list(F.struct("at", "core")).alias("wanted"))
-    cut = map_texts(
-        _with_texts(texts, wanted, "inner").select("*", F.col("wanted.at").alias("at"), F.col("wanted.core").alias("core")),
-        ["id", "text_hash"], "text",
-        "parts array<struct<key:long,start:int,before:binary,after:binary>>", cut_sides, also=("at", "core"))
-    parts = cut.select("id", "text_hash", F.inline("parts"))
     id_type = texts.schema["id"].dataType.simpleString()
-    matched = parts.repartition("key").sortWithinPartitions("key").mapInArrow(
+    matched = cut_parts(texts, known).repartition("key").sortWithinPartitions("key").mapInArrow(
         match_parts, f"id {id_type}, text_hash long, first int, last int")
-    return whole.union(matched)
+    common = known.where(f"kinds > 1 AND row_hash = pick AND places > {MOST_PLACES}")
+    if common.isEmpty():
+        return whole.union(matched)
+    return whole.union(matched).union(common_core_ranges(texts, common))
 
 
 def _with_texts(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
