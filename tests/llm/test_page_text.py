@@ -16,6 +16,14 @@ LONG = "A sentence of running text that goes on for a while, as articles do. " *
      f"{LONG.strip()}\nend."),
     ("<nav>never closed<article><p>text</article>", "text"),
     ("<article><p title='a > b'>x</p><!-- > no --><style>p{}</style><form>q</form>y</article>", "x\ny"),
+    # Containers of the whole text that are named like furniture.
+    (f"<main><div class='content no-sidebar'><p>{LONG}<p>Short.</div></main>", f"{LONG.strip()}\nShort."),
+    (f"<main><article class='post category-social'><p>{LONG}<p>Short.</article></main>", f"{LONG.strip()}\nShort."),
+    (f"<form id=page><div>{LONG}</div></form>", LONG.strip()),
+    # The story stands outside the article tags.
+    (f"<div><p>{LONG}<p>Short.<p>{LONG}</div><aside><article>teaser</article></aside>", f"{LONG.strip()}\nShort.\n{LONG.strip()}"),
+    (f"<div><p>{LONG}<p>{LONG}</div><ul><li><a>1</a><li><a>2</a><li><a>3</a></ul><article>teaser</article>",
+     f"{LONG.strip()}\n{LONG.strip()}"),
 ])
 def test_pages(page, text):
     assert main_text(page) == text

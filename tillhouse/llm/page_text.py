@@ -1,8 +1,9 @@
 """Extract the main text of a web page from the distribution of its text lines.
 
 The markup is cut into lines, one for each block element.  A line weighs as many
-characters as it has of running text; text in menus, adverts, forms and other
-page furniture weighs nothing.  The weights are summed over a sliding window of
+characters as it has of running text.  Names and tags shift the weights but never
+decide alone: short lines weigh nothing in an element that is named like page
+furniture, or outside the article, unless most of the page's text is there.  The weights are summed over a sliding window of
 lines.  Where the sum surges from nothing to a passage's worth of text the main
 text begins, where it dives back to nothing it ends, and all lines between are
 kept.
@@ -30,13 +31,12 @@ MARKUP = re.compile(r"""
   | </?[a-z][^>]*+(?:>|\Z)
   | <[!?/][^>]*+(?:>|\Z)
 """, re.VERBOSE | re.IGNORECASE | re.DOTALL)
-ARTICLE = re.compile(r"<(?:article|main)[\s>]", re.IGNORECASE)
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark meter output
     q rp rt ruby s samp small span strike strong sub sup time tt u var wbr""".split())
 SPACES = frozenset(["br", "td", "th"])  # a gap inside the line
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-FURNITURE_TAGS = frozenset(["nav", "footer", "aside", "form", "menu", "dialog", "head"])
-# Words in class, id or role that mark an element as page furniture.
+FURNITURE_TAGS = frozenset(["nav", "footer", "aside", "menu", "dialog", "head"])
+# Words in class, id or role that hint at page furniture.
 FURNITURE_WORDS = frozenset("""ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment
     comments complementary consent contentinfo cookie cookies disqus footer login masthead menu menubar modal nav navbar
     navigation newsletter notice pagination pager popup promo promoted promotion related replies respond search share
@@ -46,49 +46,70 @@ HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|d
 WORDS = re.compile(r"[a-z]+")
 
 
+@dataclass(eq=False)
+class Hint:
+    """An open element that is named like page furniture, and the running text in it."""
+
+    level: int  # how many elements of its tag were open with it
+    place: int  # in the stack of open hints
+    before: int
+    chars: int = -1
+
+
 @dataclass
 class Line:
     text: str
     weight: int
+    in_article: bool = False
+    hint: Hint | None = None
 
 
 def is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element holds page furniture.  An article's own header is part of the article."""
+    """Whether an element is page furniture by its tag, or hidden.  An article's own header is part of the article."""
     if tag in FURNITURE_TAGS or tag == "header" and not in_article:
         return True
-    if tag in ("html", "body", "article", "main") and not in_article or not attributes:
-        return False
-    names = " ".join(NAMED.findall(attributes)).lower()
-    return bool(FURNITURE_WORDS.intersection(WORDS.findall(names)) or HIDDEN.search(attributes))
+    return tag not in ("html", "body", "article", "main") and HIDDEN.search(attributes or "") is not None
+
 
+def is_named_furniture(tag: str, attributes: str) -> bool:
+    names = " ".join(NAMED.findall(attributes or "")).lower()
+    return tag == "form" or bool(names and FURNITURE_WORDS.intersection(WORDS.findall(names)))
 
-def page_lines(page: str, marked: bool) -> list[Line]:
-    """The page's text lines in order, with their weights.
 
-    ``marked`` pages name their article or main part: only lines inside it
-    count, and all their text does.  Otherwise furniture stays as lines without
-    weight, and so does the text of links.
+def page_lines(page: str) -> list[Line]:
+    """The page's text lines in order, with their weights; those in furniture tags are left out.
+
+    The text of links weighs nothing outside an article.
     """
     lines: list[Line] = []
     parts: list[str] = []
-    weight = at = articles = links = 0
-    skipped, depth = "", 0  # the furniture element that is open, and how many of its name are
+    weight = total = at = articles = links = 0
+    skipped, depth, next_same = "", 0, -1  # the furniture element that is open, and how many of its name are
+    opened: dict[str, int] = {}
+    hints: list[Hint] = []
+    hints_of: dict[str, list[Hint]] = {}
 
     def flush() -> None:
-        nonlocal weight
+        nonlocal weight, total
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            lines.append(Line(text, weight))
+            lines.append(Line(text, weight, articles > 0, hints[-1] if hints else None))
+            total += weight
         parts.clear()
         weight = 0
 
     def add(text: str) -> None:
         nonlocal weight
-        if text and not (marked and (skipped or not articles)):
+        if text and not skipped:
             parts.append(text)
-            if not skipped and (marked or not links):
+            if articles or not links:
                 weight += len(text.strip())
 
+    def close_hints(place: int) -> None:
+        for hint in hints[place:]:
+            hint.chars = total - hint.before
+        del hints[place:]
+
     for mark in MARKUP.finditer(page):
         add(page[at:mark.start()])
         at = mark.end()
@@ -105,23 +126,56 @@ def page_lines(page: str, marked: bool) -> list[Line]:
         if skipped:
             if tag == skipped:
                 depth += -1 if closing else 1
-            # Furniture that is never closed ends where the main part begins.
-            if depth == 0 or not closing and tag in ("main", "article", "body") and not articles:
-                skipped = ""
-            else:
-                continue
-        if tag in ("article", "main"):
-            if not closing and not is_furniture(tag, attributes, articles > 0):
-                articles += 1
+            elif not closing and tag in ("main", "article", "body") and not articles:
+                # Furniture that is never closed ends where the main part begins.
+                if next_same < at:
+                    same = re.compile(rf"<(/?){re.escape(skipped)}[\s>]", re.IGNORECASE).search(page, at)
+                    next_same = same.start() if same else len(page)
+                if page[next_same:next_same + 2] != "</":
+                    depth = 0
+            if depth:
                 continue
+            skipped = ""
             if closing:
+                continue
+        if closing:
+            opened[tag] = max(0, opened.get(tag, 0) - 1)
+            of_tag = hints_of.get(tag, [])
+            while of_tag and (of_tag[-1].chars >= 0 or of_tag[-1].level > opened[tag]):
+                hint = of_tag.pop()
+                if hint.chars < 0:
+                    flush()
+                    close_hints(hint.place)
+            if tag in ("article", "main"):
                 articles = max(0, articles - 1)
-        if not closing and tag not in VOID and is_furniture(tag, attributes, articles > 0):
-            flush()
-            skipped, depth = tag, 1
+        elif tag not in VOID:
+            if is_furniture(tag, attributes, articles > 0):
+                flush()
+                skipped, depth, next_same = tag, 1, -1
+                continue
+            opened[tag] = opened.get(tag, 0) + 1
+            if is_named_furniture(tag, attributes):
+                flush()
+                hints.append(Hint(opened[tag], len(hints), total))
+                hints_of.setdefault(tag, []).append(hints[-1])
+            articles += tag in ("article", "main")
     add(page[at:])
     flush()
-    return lines
+    close_hints(0)
+    return weigh(lines, total)
+
+
+def weigh(lines: list[Line], total: int) -> list[Line]:
+    """Lower the weights by what names and tags say, where most of the page's text does not contradict."""
+    has_article = 2 * sum(line.weight for line in lines if line.in_article) >= total
+    out = []
+    for line in lines:
+        named = line.hint is not None and 2 * line.hint.chars < total
+        signs = named + (has_article and not line.in_article)
+        weight = max(0, line.weight - SURGE_CHARS * signs)
+        if weight or not named:
+            out.append(Line(line.text, weight))
+    return out
 
 
 def main_lines(lines: list[Line]) -> list[str]:
@@ -144,9 +198,7 @@ def main_lines(lines: list[Line]) -> list[str]:
 
 def main_text(page: str | None) -> str:
     """The main text, one line for each block; empty for a null page or one without text."""
-    page = page or ""
-    lines = page_lines(page, marked=True) if ARTICLE.search(page) else []
-    return "\n".join(main_lines(lines or page_lines(page, marked=False)))
+    return "\n".join(main_lines(page_lines(page or "")))
 
 
 def extract_pages(pages: DataFrame, keep: list[str], html_col: str = "html") -> DataFrame:
