@@ -41,10 +41,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     """Keep the document with the lowest id of each group of near copies.
 
     Fingerprints are taken over three-word shingles and link at two or fewer
-    differing bits.  Rows without an id are told apart by their texts; of rows
-    that share an id one stays.
+    differing bits.  Rows that share an id, or have none, are told apart by their texts.
     """
-    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text").bitwiseOR(F.lit(-(2**63))))
+    key = F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("id"),
+                   F.xxhash64("text").alias("text_hash"))
     rows = docs.select(key.alias("row_key"), F.struct("*").alias(DOCUMENT), "text")
     groups = simhash.group_near_copies(rows, "row_key", "text", shingle_words=3)
     first = groups.where("row_key = component_id").select("row_key")

@@ -33,6 +33,12 @@ def test_stages_return_the_columns_of_documents(spark, tmp_path):
     assert corpus_pipeline.drop_near_copies(spark, docs, "").where("doc_id IS NULL").count() == 2
 
 
+def test_distinct_texts_under_one_id_stay(spark):
+    texts = [prose(i, 60) for i in range(6)]
+    docs = frame(spark, [(7, t, "en", "s", 0, 0.0, 0, 0) for t in [*texts, texts[0]]])
+    assert sorted(r.text for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == sorted(texts)
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     write(spark, tmp_path, frame(spark, []), [(1, "x")])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
