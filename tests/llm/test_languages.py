@@ -37,3 +37,9 @@ def test_long_texts_are_read_to_the_end():
     text = prose(1, 300, "en") + " " + prose(2, 3000, "de")
     assert languages.predict([text], model)[0] == ["de"]
     assert np.isclose(languages.predict([None], model)[1][0], 0)
+
+
+def test_many_labelled_texts_without_an_id_are_learned_from(spark):
+    train = [(None if i % 3 else i, prose(i, 30, lang), lang, "s", 0, 0.0, 0, 0) for lang in ("en", "de") for i in range(60)]
+    model = languages.fit(frame(spark, train), docs_per_language=20)
+    assert languages.predict([prose(900, 30, "en"), prose(901, 30, "de")], model)[0] == ["en", "de"]

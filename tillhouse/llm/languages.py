@@ -148,16 +148,16 @@ def predict(texts: list[str | None], model: LanguageModel, sharpness: float = 12
 
 def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
         docs_per_language: int = 200, chars_per_doc: int = 200) -> LanguageModel:
-    """Learn from a bounded sample of each label: by id hash, a stretch of each text.
+    """Learn from a bounded sample of each label: by hash of id and text, a stretch of each text.
 
     ``docs_per_language * chars_per_doc`` bounds what reaches the driver for a
     label.  Rows with a null label or text are skipped.
     """
     usable = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    wanted = [r.id for r in sample_per_label(usable, id_col, lang_col, docs_per_language)
-              .select("id").distinct().collect()]
-    rows = (usable.where(F.col(id_col).isin(wanted))
-            .select(F.col(lang_col).alias("lang"), F.substring(text_col, 1, chars_per_doc).alias("text")).collect())
+    stretches = usable.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"),
+                              F.substring(text_col, 1, chars_per_doc).alias("text"))
+    rows = sample_per_label(stretches, ["id", "text"], "lang", docs_per_language).select(
+        F.col("label").alias("lang"), "text").collect()
     samples: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r.lang, r.text)):
         samples.setdefault(row.lang, []).append(row.text)

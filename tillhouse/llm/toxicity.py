@@ -109,8 +109,9 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     The features are the ``n_features`` that best tell the labels apart, and the
     group names.  Only their vectors reach the driver.  Null labels are skipped.
     """
-    chosen = sample_per_label(labels.where(F.col(label_col).isin(0, 1)), id_col, label_col, docs_per_label).select(
-        "id", F.col("label").cast("int").alias("toxic"))
+    usable = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
+    chosen = sample_per_label(usable, [id_col], label_col, docs_per_label).select(
+        F.col(id_col).alias("id"), F.col("label").cast("int").alias("toxic"))
     # Bounded by docs_per_label, so safe to broadcast.
     sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
         F.broadcast(chosen), "id").select("toxic", "text")
