@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from tillhouse.llm import benchmarks, byte_pairs, languages, private_data, simhash
 from tillhouse.session import new_run_dir
 
-# Texts whose longest known phrases are shorter than this many letters, on
-# average, are in none of the corpus languages.
-LEAST_PHRASE_LETTERS = 1.5
 DOCUMENT = "document"
 
 
@@ -32,9 +29,11 @@ def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """
     if docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).isEmpty():
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = languages.identify(_packed(docs), languages.fit(docs), [DOCUMENT])
+    model = languages.fit(docs)
+    found = languages.identify(_packed(docs), model, [DOCUMENT])
+    least = F.create_map(*[F.lit(x) for pair in zip(model.languages, model.least_letters) for x in pair])
     return found.where((F.col("lang_pred") != languages.UNKNOWN)
-                       & (F.col("phrase_letters") >= LEAST_PHRASE_LETTERS)).select(f"{DOCUMENT}.*")
+                       & (F.col("phrase_letters") >= least[F.col("lang_pred")])).select(f"{DOCUMENT}.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -33,6 +33,15 @@ def test_stages_return_the_columns_of_documents(spark, tmp_path):
     assert corpus_pipeline.drop_near_copies(spark, docs, "").where("doc_id IS NULL").count() == 2
 
 
+def test_other_languages_in_the_same_script_go(spark):
+    foreign = ["Bugün hava çok güzel ve çocuklar parkta top oynuyor, akşam eve dönecekler.",
+               "Tänään on kaunis ilma ja lapset leikkivät puistossa ennen kuin he palaavat kotiin.",
+               "Hari ini cuaca sangat cerah dan anak-anak bermain bola di taman sebelum pulang ke rumah."]
+    own = [(i, prose(i, 60, lang), lang, "s", 0, 0.0, 0, 0) for i, lang in enumerate(["en", "de"] * 20)]
+    docs = frame(spark, [*own, *((100 + i, t, None, "s", 0, 0.0, 0, 0) for i, t in enumerate(foreign))])
+    assert {r.doc_id for r in corpus_pipeline.identify_languages(spark, docs, "").collect()} == set(range(40))
+
+
 def test_distinct_texts_under_one_id_stay(spark):
     texts = [prose(i, 60) for i in range(6)]
     docs = frame(spark, [(7, t, "en", "s", 0, 0.0, 0, 0) for t in [*texts, texts[0]]])

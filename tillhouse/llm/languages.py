@@ -11,7 +11,7 @@ step of numpy moves thousands of parses forward at once.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,15 +24,21 @@ UNKNOWN = "und"
 SYMBOLS = 64  # columns of a transition table: gap, other letter, padding, frequent letters
 GAP, OTHER, PAD, FIRST_LETTER = 0, 1, 2, 3
 WINDOW = 256
+MEASURED = 5  # one in so many sampled texts is not learned from but shows how well the others fit
+LEAST_LETTERS = 1.5  # letters per phrase that a text needs at least, for languages with too few texts to measure
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``codes`` maps a code point to its symbol; ``tables`` has one automaton per language."""
+    """``codes`` maps a code point to its symbol; ``tables`` has one automaton per language.
+
+    A text with fewer letters per phrase than ``least_letters`` is not in that language.
+    """
 
     languages: tuple[str, ...]
     codes: np.ndarray
     tables: tuple[np.ndarray, ...]
+    least_letters: tuple[float, ...] = ()
 
 
 def symbol_codes(samples: list[str]) -> np.ndarray:
@@ -156,11 +162,12 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     usable = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     stretches = usable.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"),
                               F.substring(text_col, 1, chars_per_doc).alias("text"))
-    rows = sample_per_label(stretches, ["id", "text"], "lang", docs_per_language).select(
-        F.col("label").alias("lang"), "text").collect()
+    rows = sample_per_label(stretches, ["id", "text"], "lang", docs_per_language * MEASURED // (MEASURED - 1)).select(
+        F.col("label").alias("lang"), "text", (F.col("place") % MEASURED == 0).alias("measured")).collect()
     samples: dict[str, list[str]] = {}
+    others: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r.lang, r.text)):
-        samples.setdefault(row.lang, []).append(row.text)
+        (others if row.measured else samples).setdefault(row.lang, []).append(row.text)
     if not samples:
         raise ValueError("no labelled text to learn languages from")
     samples = {lang: list(dict.fromkeys(texts)) for lang, texts in samples.items()}
@@ -168,8 +175,18 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     # Equal sample lengths: a longer sample would win by its size alone.
     shortest = max(2000, min(len(t) for t in joined.values()))
     codes = symbol_codes(list(joined.values()))
-    return LanguageModel(tuple(joined), codes, tuple(
+    model = LanguageModel(tuple(joined), codes, tuple(
         suffix_automaton(encode(t[:shortest], codes)) for t in joined.values()))
+    return replace(model, least_letters=tuple(
+        least_letters([t for t in others.get(lang, []) if t not in samples[lang]], k, model)
+        for k, lang in enumerate(joined)))
+
+
+def least_letters(texts: list[str], language: int, model: LanguageModel) -> float:
+    """Two fifths of the letters per phrase that three quarters of a language's own texts reach."""
+    letters, phrases = count_phrases(texts, model)
+    fits = (letters / np.maximum(phrases[:, language], 1))[letters > 0]
+    return max(LEAST_LETTERS, 0.4 * float(np.quantile(fits, 0.25))) if len(fits) else LEAST_LETTERS
 
 
 def identify(docs: DataFrame, model: LanguageModel, keep: list[str], text_col: str = "text") -> DataFrame:
