@@ -48,6 +48,16 @@ def test_entities_stay_apart_and_repeat():
     assert women.split()[1].rstrip(",") == women.split()[3]
 
 
+def test_lone_parts_of_a_name_follow_the_full_name():
+    # Made-up people.
+    text, kinds = replace_private_data("Jones? Mary Jones called. Jones's car, Mary left. Mr. Smith-Hall: Hall", KEY)
+    words = re.findall(r"\w+", text)
+    assert not {"Mary", "Jones", "Smith", "Hall"} & set(words)
+    first, last = words[1:3]
+    assert text.startswith(f"{last}? {first} {last} called. {last}'s car, {first} left. Mr. ") and words[-1] == words[-2]
+    assert kinds == ["name"] * 6
+
+
 @pytest.mark.parametrize("text", [
     "version 1.2.3.4.5 of 1999-2000 costs 12,000,000.50", "Apache License, Version 2.0.", "a @ b and x@y", "Mr and Mrs",
     "abc" * 2000 + "@", "1" * 5000, "The year 2024"])

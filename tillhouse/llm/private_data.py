@@ -5,7 +5,8 @@ the gender of what it replaces.  Each character class is moved by a keyed
 permutation or a keyed alphabet shift, so the mapping is one-to-one for
 every shape: the same entity always gets the same surrogate and two entities
 never share one, over all documents and runs with the same key, without a table
-of what has been seen.  Each document's surrogates are checked for collisions.
+of what has been seen.  Where a document gives a name in full, its parts get the
+same surrogates wherever they stand alone.  Each document's surrogates are checked for collisions.
 """
 
 from __future__ import annotations
@@ -56,6 +57,7 @@ PATTERN = re.compile(rf"""
 DIGIT_OR_AT = re.compile("[0-9@]")
 SECRET_STARTS = ("AKIA", *(f"{start}{mark}" for start in ("sk", "pk", "ghp", "gho", "xoxa", "xoxb", "xoxp") for mark in "-_"))
 CAPITALISED_PAIR = re.compile(r"([A-ZÀ-Þ]\w*+)\.? (?=[^\W\d_a-z])")
+LONE_WORD = re.compile(r"(?<!\w)[^\W\d_]++(?!\w)")
 NAME_STARTS = frozenset((*FEMALE, *MALE, *FEMALE_TITLES, *MALE_TITLES))
 
 
@@ -209,17 +211,34 @@ def replace_private_data(text: str | None, key: bytes) -> tuple[str | None, list
     kinds: list[str] = []
     chosen: dict[tuple[str, str], str] = {}
     taken: set[str] = set()
-
-    def swap(match: re.Match) -> str:
+    name_parts: dict[str, str] = {}
+    found = list(PATTERN.finditer(text))
+    for match in found:
         entity = (match.lastgroup, match[0])
-        kinds.append(entity[0])
         if entity not in chosen:
             fakes = (surrogate(*entity, key + b"\1" * again) for again in range(8))
             chosen[entity] = next((f for f in fakes if f != match[0] and f not in taken), f"[{entity[0]}]")
             taken.add(chosen[entity])
-        return chosen[entity]
-
-    return PATTERN.sub(swap, text), kinds
+            if entity[0] == "name":
+                parts, fresh = (re.split("[ -]", name) for name in (match[0], chosen[entity]))
+                for part, new in zip(parts, fresh if len(fresh) == len(parts) else ["[name]"] * len(parts)):
+                    if part.rstrip(".") not in FEMALE_TITLES + MALE_TITLES:
+                        name_parts.setdefault(part, new)
+
+    def swap_part(match: re.Match) -> str:
+        if match[0] in name_parts:
+            kinds.append("name")
+        return name_parts.get(match[0], match[0])
+
+    out, at = [], 0
+    for match in found:
+        between = text[at:match.start()]
+        out.append(LONE_WORD.sub(swap_part, between) if name_parts else between)
+        kinds.append(match.lastgroup)
+        out.append(chosen[match.lastgroup, match[0]])
+        at = match.end()
+    out.append(LONE_WORD.sub(swap_part, text[at:]) if name_parts else text[at:])
+    return "".join(out), kinds
 
 
 def replace_in_documents(docs: DataFrame, key: str, keep: list[str], text_col: str = "text") -> DataFrame:
