@@ -38,3 +38,10 @@ def test_edits_take_from_the_next_document(spark):
     assert compare_edits(frame(spark, [])).count() == 0
     alone = compare_edits(frame(spark, rows("abcd"))).first()
     assert alone.edited_sha256 == hashlib.sha256(b"abab").hexdigest()
+
+
+def test_the_halves_hash_the_text_separately(spark):
+    # The second half must not follow from the hash that the first half starts from.
+    lanes = spark.createDataFrame([("a paragraph",)], "p string").select(fingerprint(F.col("p")).alias("f"), *[
+        F.xxhash64(F.lit(seed), "p").bitwiseAND(F.lit(0x0001_0001_0001_0001)).alias(f"h{seed}") for seed in (1, 2)]).first()
+    assert (lanes.f[1], lanes.f[17]) == (lanes.h1, lanes.h2)

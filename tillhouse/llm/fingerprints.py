@@ -23,12 +23,14 @@ LANES = 128
 def fingerprint(text: Column) -> Column:
     """The packed lanes (``array<long>``) of a text; null counts as empty.
 
-    Paragraphs are the stretches between line breaks, empty ones included.
+    Paragraphs are the stretches between line breaks, empty ones included.  Each
+    half of the lanes hashes the text from a seed of its own, so paragraphs that
+    collide in one half still differ in the other.
     """
     paragraphs = F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
     def bit_sums(seed: int) -> Column:
-        hashes = F.transform(paragraphs, lambda p: F.xxhash64(p, F.lit(seed)))
+        hashes = F.transform(paragraphs, lambda p: F.xxhash64(F.lit(seed), p))
         return F.transform(F.sequence(F.lit(0), F.lit(15)), lambda i: F.aggregate(
             hashes, F.lit(0).cast("long"),
             lambda total, h: (total + F.call_function("shiftrightunsigned", h, i)
