@@ -75,6 +75,10 @@ CASES = {
     "insert_new_products": (jobs.run_insert_new_products, sql.INSERT_NEW_PRODUCTS_SQL, False),
     "incremental_load": (jobs.run_incremental_load, sql.INCREMENTAL_LOAD_SQL, False),
     "load_reconciliation": (jobs.run_load_reconciliation, sql.LOAD_RECONCILIATION_SQL, True),
+    "withdraw_load": (jobs.run_withdraw_load, sql.WITHDRAWN_LOAD_SQL, False),
+    "recover_rejected_sales": (jobs.run_recover_rejected_sales, sql.RECOVERED_SALES_SQL, False),
+    "quarterly_revenue_changes": (jobs.run_quarterly_revenue_changes, sql.REVENUE_CHANGES_SQL, False),
+    "quarter_restatement": (jobs.run_quarter_restatement, sql.QUARTER_RESTATEMENT_SQL, False),
     "upsert_sales": (jobs.run_upsert_sales, sql.UPSERT_SALES_SQL, False),
     "frequent_product_sets": (jobs.run_frequent_product_sets, sql.FREQUENT_PRODUCT_SETS_SQL, False),
     "association_rules": (jobs.run_association_rules, sql.ASSOCIATION_RULES_SQL, False),

@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 
 SALE_TIME_PATTERN = r"\A(0?[1-9]|1[0-2])/[0-9]{1,2}/[0-9]{4} ([01]?[0-9]|2[0-3]):[0-5][0-9]\z"
 
+# The same with an optional two-digit year and optional seconds; and year-first with every part at full length.
+LOOSE_TIME_PATTERN = (r"\A(0?[1-9]|1[0-2])/[0-9]{1,2}/([0-9]{2}|[0-9]{4}) "
+                      r"([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\z")
+YEAR_FIRST_PATTERN = r"\A[0-9]{4}-(0[1-9]|1[0-2])-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]\z"
+
 # Months of each season, as the seasonal report groups them.
 SEASONS = (("Spring", (3, 4, 5)), ("Summer", (6, 7, 8)), ("Fall", (9, 10, 11)),
            ("Winter", (12, 1, 2)))
@@ -34,6 +39,22 @@ def parse_sale_time(text: Column) -> Column:
     return F.when(text.rlike(SALE_TIME_PATTERN), ts)
 
 
+def parse_any_sale_time(text: Column) -> Column:
+    """timestamp_ntz of a sale time in one of the other common forms too, else null.
+
+    Outer spaces don't count.  Beside the usual form these are valid: a two-digit
+    year (20yy), seconds, and ``yyyy-MM-dd HH:mm``.
+    """
+    core = F.trim(text)
+    year_first = core.rlike(YEAR_FIRST_PATTERN)
+    parts = F.split(core, "[-/ :]")
+    year, month, day = (F.when(year_first, parts[a]).otherwise(parts[b]).try_cast("int") for a, b in ((0, 2), (1, 0), (2, 1)))
+    full_year = F.when(~year_first & (F.length(parts[2]) == 2), year + 2000).otherwise(year)
+    seconds = F.coalesce(F.get(parts, F.lit(5)).try_cast("int"), F.lit(0))
+    ts = F.try_make_timestamp_ntz(full_year, month, day, parts[3].try_cast("int"), parts[4].try_cast("int"), seconds)
+    return F.when(year_first | core.rlike(LOOSE_TIME_PATTERN), ts)
+
+
 def weekend_flag(ts: Column) -> Column:
     """1 on Saturday or Sunday, else 0."""
     return F.dayofweek(ts).isin(1, 7).cast("int")

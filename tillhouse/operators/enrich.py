@@ -19,7 +19,9 @@ arrived first (lowest ``ingest_seq``); later lines never add to or replace it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import parse_sale_time
@@ -30,14 +32,15 @@ AMOUNT_LIMIT = 100_000_000
 ENRICHED_COLUMNS = [f.name for f in ENRICHED.fields]
 
 
-def classify_lines(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, products: DataFrame, customers: DataFrame,
+                   parse_time: Callable[[Column], Column] = parse_sale_time) -> DataFrame:
     """Staged lines with sale_ts, master columns, total_sale, status and reason."""
     prod = products.select("product_id", "product_name", "price", "supplier_id",
                            "supplier_name", "store_id", "store_name",
                            F.lit(True).alias("_has_product"))
     cust = customers.select("customer_id", "customer_name", F.lit(True).alias("_has_customer"))
     parsed = lines.select(*PAYLOAD, *[c for c in lines.columns if c not in PAYLOAD],
-                          parse_sale_time(F.col("transaction_date")).alias("sale_ts"))
+                          parse_time(F.col("transaction_date")).alias("sale_ts"))
     joined = parsed.join(prod, "product_id", "left").join(cust, "customer_id", "left")
     missing_product = F.col("_has_product").isNull()
     missing_customer = F.col("_has_customer").isNull()

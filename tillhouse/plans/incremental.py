@@ -19,15 +19,20 @@ from tillhouse.schemas import SALE_KEY
 
 
 def pending_loads(wh: Warehouse, staged: DataFrame) -> list[int]:
-    """Load ids staged but not applied, ascending (one value per weekly load)."""
-    done = wh.applied_loads().select("load_id")
+    """Load ids staged but neither applied nor withdrawn, ascending (one value per weekly load)."""
+    done = wh.applied_loads().select("load_id").union(wh.read("withdrawn_loads").select("load_id"))
     todo = staged.select("load_id").distinct().join(done, "load_id", "left_anti")
     return sorted(r["load_id"] for r in todo.collect())
 
 
 def incremental_load(wh: Warehouse, staged: DataFrame, products: DataFrame,
-                     customers: DataFrame, loads_per_step: int = 1) -> list[LoadCounts]:
-    """Apply every pending load in order; returns the counts of each step."""
+                     customers: DataFrame, loads_per_step: int = 1,
+                     track_revenue: bool = False) -> list[LoadCounts]:
+    """Apply every pending load in order; returns the counts of each step.
+
+    ``track_revenue`` also keeps the tables ``revenue_changes`` and ``quarterly_revenue``
+    (:mod:`tillhouse.plans.revenue`).
+    """
     spark = wh.spark
     results = []
     todo = pending_loads(wh, staged)
@@ -37,7 +42,7 @@ def incremental_load(wh: Warehouse, staged: DataFrame, products: DataFrame,
         # Master-data dimensions depend only on the master tables: add their
         # keys in the first step of the run.
         results.append(load_lines(wh, lines, products, customers, per_load=True,
-                                  master_dims=(i == 0)))
+                                  master_dims=(i == 0), track_revenue=track_revenue))
         log = spark.createDataFrame([(int(x),) for x in step], "load_id int").select(
             "load_id", F.current_timestamp().alias("applied_at"))
         wh.append("load_log", log.coalesce(1))

@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions import parse_price, parse_sale_time
-from tillhouse.operators import baskets, dimensions, enrich, ingest, quality, reports, sketches
+from tillhouse.operators import (
+    baskets, dimensions, enrich, ingest, quality, reports, restatement, sketches, validation,
+)
 from tillhouse.operators.fact import fact_rows, order_months
+from tillhouse.plans.corrections import recover_rejected_sales, withdraw_load
 from tillhouse.plans.incremental import incremental_load, load_reconciliation
+from tillhouse.plans.revenue import revenue_changes
 from tillhouse.plans.warehouse import (
-    INPUT_TABLES, PARTITION_COLUMN, TABLES, LoadCounts, Warehouse, load_lines, merge_into_fact,
+    INPUT_TABLES, PARTITION_COLUMN, SCHEMAS, TABLES, LoadCounts, Warehouse, load_lines, merge_into_fact,
 )
 from tillhouse.session import configure, folder_exists, new_run_dir, storage_state
 from tillhouse.sources import (
@@ -33,6 +37,8 @@ from tillhouse.sources.csv_feeds import ingest_customers_csv, ingest_products_cs
 REPORT_YEAR = 2019
 UPSERT_SPLIT_LOAD = 150
 LOADS_PER_STEP = 52
+WITHDRAWN_LOAD = 150
+STORED = {**SCHEMAS, "fact_sales": schemas.FACT_SALES}
 
 
 @dataclass
@@ -391,6 +397,57 @@ def run_incremental_load(spark, tables_dir):
     return wh.fact()
 
 
+def weekly_warehouse_for(spark: SparkSession, tables_dir: str) -> Warehouse:
+    """The warehouse that the weekly loads of a tables folder build, with the revenue changes of each."""
+    def make() -> Warehouse:
+        f, m = feeds(spark, tables_dir), masters_for(spark, tables_dir)
+        wh = Warehouse.create(spark, new_run_dir(spark, "weekly"))
+        incremental_load(wh, f.txn_lines, m.products, m.customers, loads_per_step=LOADS_PER_STEP, track_revenue=True)
+        return wh
+    return _built_once("weekly", spark, tables_dir, make)
+
+
+def run_quarterly_revenue_changes(spark, tables_dir):
+    """What each weekly load changed in the quarterly revenue of each store."""
+    return revenue_changes(weekly_warehouse_for(spark, tables_dir))
+
+
+def run_withdraw_load(spark, tables_dir, load_id: int = WITHDRAWN_LOAD):
+    """The fact after one weekly load was taken out of a copy of the warehouse."""
+    m = masters_for(spark, tables_dir)
+    wh = weekly_warehouse_for(spark, tables_dir).copy(new_run_dir(spark, "withdrawn"))
+    withdraw_load(wh, load_id, feeds(spark, tables_dir).txn_lines, m.products, m.customers)
+    return wh.fact()
+
+
+def run_recover_rejected_sales(spark, tables_dir):
+    """Sales added to a copy of the warehouse from quarantined lines with readable times."""
+    m = masters_for(spark, tables_dir)
+    wh = warehouse_for(spark, tables_dir).copy(new_run_dir(spark, "recovered"))
+    return recover_rejected_sales(wh, m.products, m.customers)
+
+
+def run_quarter_restatement(spark, tables_dir):
+    """Quarterly revenue at the close of each quarter and now."""
+    m = masters_for(spark, tables_dir)
+    return restatement.quarter_restatement(
+        feeds(spark, tables_dir).txn_lines, m.products, m.customers, dimensions.dim_store(m.products))
+
+
+def run_validate_warehouse(spark, tables_dir):
+    """Rules that a stored warehouse breaks; ``tables_dir`` holds its six tables by name.
+
+    The rows that break them are written first, with the rule, under the work folder.
+    """
+    configure(spark)
+    d = tables_dir.rstrip("/")
+    tables = {name: spark.read.schema(STORED[name]).parquet(f"{d}/{name}") for name in TABLES}
+    folder = new_run_dir(spark, "broken-rows")
+    broken = validation.broken_rows(tables)
+    broken.write.parquet(folder)
+    return validation.rule_summary(spark.read.schema(broken.schema).parquet(folder))
+
+
 def run_load_reconciliation(spark, tables_dir):
     m = masters_for(spark, tables_dir)
     return load_reconciliation(feeds(spark, tables_dir).txn_lines, m.products, m.customers)

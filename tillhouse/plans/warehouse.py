@@ -2,7 +2,7 @@
 
 A :class:`Warehouse` is a folder of Parquet tables: five dimensions, the
 sales fact, the staged lines and master data if they are kept there, the
-quarantine of rejected lines, a log of applied loads and the counts of every load.  :func:`load_lines` applies one batch of staged lines:
+quarantine of rejected lines, logs of applied and withdrawn loads and the counts of every load.  :func:`load_lines` applies one batch of staged lines:
 it classifies them against master data, appends the rejects to the quarantine,
 adds new dimension keys (dimensions before the fact), then merges the batch
 into the fact.  Every step is idempotent, so replaying a batch that failed half
@@ -11,7 +11,8 @@ way changes nothing that was already right.
 The fact is stored by month, in versions.  A merge writes new files for the
 months it touches, once, and then appends one file to the table ``fact_log``
 that names them.  Only that last write makes them part of the fact: a stop
-before it leaves the fact as it was, and readers keep the files they opened.
+before it leaves the fact as it was, and readers keep the files they opened.  A correction that takes rows
+out of another table writes it anew beside the old one (:meth:`Warehouse.replace`).
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
+    BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
+    TimestampType,
 )
 
 from tillhouse import schemas
@@ -34,19 +36,33 @@ from tillhouse.operators.fact import (
     FACT_COLUMNS, PARTITION_COLUMN, batch_months, fact_rows, merge_sales, new_sales,
     order_months,
 )
+from tillhouse.plans import revenue
 from tillhouse.schemas import PAYLOAD, SALE_KEY
-from tillhouse.session import list_folder, remove_folder
+from tillhouse.session import folder_exists, list_folder, remove_folder
 from tillhouse.sources.feeds import spread
 
 QUARANTINE = StructType(list(schemas.TXN_LINES.fields[:6])
                         + [StructField("reason", schemas.StringType(), True)])
 LOAD_LOG = StructType([StructField("load_id", IntegerType(), True),
                        StructField("applied_at", TimestampType(), True)])
+WITHDRAWN_LOADS = StructType([StructField("load_id", IntegerType(), True),
+                              StructField("withdrawn_at", TimestampType(), True)])
+# Fact rows that came from quarantined lines, with the time that their line gives.
+RECOVERED_SALES = StructType([*schemas.FACT_SALES.fields, StructField("sale_ts", TimestampNTZType(), True)])
 LOAD_COUNTS = StructType([StructField("loaded_at", TimestampType(), True),
                           StructField("metric", StringType(), True),
                           StructField("value", LongType(), True)])
+# What each load changed in the quarterly revenue of each store, and the revenue
+# that results.  A row without a store marks a load whose changes are recorded.
+REVENUE_CHANGES = StructType([
+    StructField("load_id", IntegerType(), True), StructField("store_name", StringType(), True),
+    StructField("year", IntegerType(), True), StructField("quarter", IntegerType(), True),
+    StructField("new_sales", LongType(), True), StructField("corrected_sales", LongType(), True),
+    StructField("revenue_change", schemas.MONEY_SUM, True)])
+QUARTERLY_REVENUE = StructType([*REVENUE_CHANGES.fields[1:4], StructField("sales", LongType(), True),
+                                StructField("revenue", schemas.MONEY_SUM, True)])
 # One row for each month that a merge wrote: where its files are, and whether
-# they replace the month's earlier files or add to them.
+# they replace the month's earlier files or add to them.  A null version has no files.
 FACT_LOG = StructType([StructField("merge_id", LongType(), True),
                        StructField("sale_month", IntegerType(), True),
                        StructField("version", StringType(), True),
@@ -61,7 +77,8 @@ SCHEMAS = {
     "dim_product": schemas.DIM_PRODUCT, "dim_customer": schemas.DIM_CUSTOMER,
     "dim_supplier": schemas.DIM_SUPPLIER, "dim_store": schemas.DIM_STORE,
     "dim_time": schemas.DIM_TIME, "quarantine": QUARANTINE, "load_log": LOAD_LOG,
-    "load_counts": LOAD_COUNTS, "fact_log": FACT_LOG,
+    "load_counts": LOAD_COUNTS, "fact_log": FACT_LOG, "withdrawn_loads": WITHDRAWN_LOADS,
+    "recovered_sales": RECOVERED_SALES, "revenue_changes": REVENUE_CHANGES, "quarterly_revenue": QUARTERLY_REVENUE,
     "transactions": schemas.TXN_LINES, "products": schemas.PRODUCTS, "customers": schemas.CUSTOMERS,
 }
 FACT_STORED = StructType(list(schemas.FACT_SALES.fields)
@@ -80,6 +97,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.published = False
         self._written: set[str] = set()  # fact versions written through this object
+        self._replacements: dict[str, list[str]] = {}  # folders written by replace()
         self._replaced: list[str] = []  # folders that the last merge replaced
 
     @classmethod
@@ -99,8 +117,37 @@ class Warehouse:
         return wh
 
     def path(self, name: str) -> str:
+        """The folder of a table: one of its name, or the last complete one that replaced it."""
+        if folder_exists(self.spark, self.root):
+            later = [int(n.rpartition(".")[2]) for n in list_folder(self.spark, self.root)
+                     if n.startswith(f"{name}.")]
+            for number in sorted(later, reverse=True):
+                if folder_exists(self.spark, f"{self.root}/{name}.{number}/_SUCCESS"):
+                    return f"{self.root}/{name}.{number}"
         return f"{self.root}/{name}"
 
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of a table, from which they may be read.
+
+        They count once all are written.  Readers that opened the old files can go on: only
+        those before them are removed, if this object wrote them.
+        """
+        number = 1 + max((int(n.rpartition(".")[2]) for n in list_folder(self.spark, self.root)
+                          if n.startswith(f"{name}.")), default=0)
+        rows.write.parquet(f"{self.root}/{name}.{number}")
+        made = self._replacements.setdefault(name, [])
+        made.append(f"{self.root}/{name}.{number}")
+        if len(made) > 2:
+            remove_folder(self.spark, made.pop(0))
+
+    def copy(self, root: str) -> "Warehouse":
+        """The same tables under another root, to try changes on."""
+        other = Warehouse.create(self.spark, root)
+        with ThreadPoolExecutor(len(SCHEMAS)) as pool:
+            list(pool.map(lambda name: other.append(name, self.read(name)), [n for n in SCHEMAS if n != "fact_log"]))
+        other.write_fact(self.fact_stored(), replaces=False)
+        return other
+
     def read(self, name: str) -> DataFrame:
         if name == "fact_sales":
             return self.fact()
@@ -112,11 +159,12 @@ class Warehouse:
     def _fact_folders(self) -> tuple[int, dict[int, list[str]]]:
         """The last merge's id, and the folders of each month's current files."""
         folders: dict[int, list[str]] = {}
-        last = 0
+        last, fact = 0, self.path("fact_sales")
         for r in sorted(self.read("fact_log").collect()):
             last = r.merge_id
-            folder = f"{self.path('fact_sales')}/version={r.version}/{PARTITION_COLUMN}={r.sale_month}"
-            folders[r.sale_month] = [*([] if r.replaces else folders.get(r.sale_month, [])), folder]
+            folder = f"{fact}/version={r.version}/{PARTITION_COLUMN}={r.sale_month}"
+            folders[r.sale_month] = [*([] if r.replaces else folders.get(r.sale_month, [])),
+                                     *([folder] if r.version else [])]
         return last, folders
 
     def fact_stored(self, months: list[int] | None = None) -> DataFrame:
@@ -128,9 +176,10 @@ class Warehouse:
         return (self.spark.read.schema(FACT_STORED).option("basePath", self.path("fact_sales"))
                 .parquet(*paths).select(*FACT_COLUMNS, PARTITION_COLUMN))
 
-    def write_fact(self, rows: DataFrame, replaces: bool) -> None:
+    def write_fact(self, rows: DataFrame, replaces: bool, emptied: list[int] | None = None) -> None:
         """Write months of the fact as a new version, then make it current.
 
+        Months in ``emptied`` that have no rows any more lose their files.
         Files that the merge before this one replaced are removed, if this
         object wrote them: readers opened since then never use them.
         """
@@ -140,15 +189,17 @@ class Warehouse:
         self._written.add(version)
         months = [int(name.partition("=")[2]) for name in list_folder(self.spark, folder)
                   if name.startswith(f"{PARTITION_COLUMN}=")]
-        if not months:
+        gone = sorted(set(emptied or ()) - set(months))
+        if not months and not gone:
             return
         last, before = self._fact_folders()
-        log = self.spark.createDataFrame([(last + 1, m, version, replaces) for m in months], FACT_LOG)
+        log = self.spark.createDataFrame([(last + 1, m, version, replaces) for m in months]
+                                         + [(last + 1, m, None, True) for m in gone], FACT_LOG)
         self.append("fact_log", log.coalesce(1))
         for old in self._replaced:
             remove_folder(self.spark, old)
-        gone = [f for m in months for f in before.get(m, [])] if replaces else []
-        self._replaced = [f for f in gone if f.split("version=")[1].split("/")[0] in self._written]
+        unused = [f for m in [*months, *gone] for f in before.get(m, [])] if replaces else []
+        self._replaced = [f for f in unused if f.split("version=")[1].split("/")[0] in self._written]
 
     def fact(self) -> DataFrame:
         return self.fact_stored().select(*FACT_COLUMNS)
@@ -248,7 +299,7 @@ def merge_into_fact(wh: Warehouse, incoming: DataFrame, insert_only: bool,
 
 def load_lines(wh: Warehouse, lines: DataFrame, products: DataFrame, customers: DataFrame,
                *, per_load: bool = False, insert_only: bool = False,
-               master_dims: bool = True) -> LoadCounts:
+               master_dims: bool = True, track_revenue: bool = False) -> LoadCounts:
     """Apply one batch of staged lines to the warehouse.
 
     ``per_load=False`` treats the batch as one load: a sale key keeps its
@@ -259,6 +310,8 @@ def load_lines(wh: Warehouse, lines: DataFrame, products: DataFrame, customers:
     ``insert_only=True`` never changes stored fact rows (streaming loads).
     ``master_dims=False`` skips adding product, customer, supplier and store
     keys, for later steps of a run whose master data was already applied.
+    ``track_revenue=True`` (with ``per_load``) records what each load changes in the
+    stores' quarterly revenue.
 
     The counts also go to the table ``load_counts``, and views registered over
     this warehouse follow the load.
@@ -306,12 +359,16 @@ def load_lines(wh: Warehouse, lines: DataFrame, products: DataFrame, customers:
         # partition; into a new warehouse those rows are this batch's times.
         months = (batch_months(times) if first_times
                   else order_months(times, wh.read("dim_time"))).persist()
+        if track_revenue:
+            revenue.record_changes(wh, loadable, months)
         incoming = fact_rows(kept).join(months, "time_id")
         counts.inserted, counts.updated = merge_into_fact(wh, incoming, insert_only, months)
         kept_rows = counts.inserted + counts.updated if not insert_only else kept.count()
         counts.duplicate = totals["loadable"] - kept_rows
         wh.append("load_counts", wh.spark.createDataFrame(counts.rows(), "metric string, value bigint")
                   .select(F.current_timestamp().alias("loaded_at"), "metric", "value").coalesce(1))
+        if track_revenue:
+            revenue.refresh_totals(wh)
         if wh.published:
             wh.register_views()
     finally:

@@ -540,3 +540,76 @@ FROM fact_sales f FULL OUTER JOIN dedup2 d
 PRODUCT_KEY_REPEATS_SQL = """
 SELECT delivery_id, product_id, count(*) AS row_count FROM product_delivery
 WHERE product_id IS NOT NULL GROUP BY ALL HAVING count(*) > 1"""
+
+# The weekly loads without one of them.
+WITHDRAWN_LOAD_SQL = INCREMENTAL_LOAD_SQL.replace(
+    "FROM txn_lines t)", "FROM txn_lines t WHERE load_id <> 150)")
+
+# Lines whose time is only readable in another form, for sale keys that the fact lacks.
+RECOVERED_SALES_SQL = WAREHOUSE_CTES + r""",
+cut AS (
+  SELECT *, trim(transaction_date, ' ') AS core FROM classified WHERE reason = 'bad_date'),
+fields AS (
+  SELECT *, string_split_regex(core, '[-/ :]') AS f,
+    regexp_full_match(core, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}') AS iso FROM cut
+  WHERE regexp_full_match(core, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}')
+     OR regexp_full_match(core, '[0-9]{1,2}/[0-9]{1,2}/([0-9]{2}|[0-9]{4}) [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?')),
+again AS (
+  SELECT *, CASE WHEN iso THEN try_strptime(core, '%Y-%m-%d %H:%M')
+    ELSE try_strptime(f[1] || '/' || f[2] || '/' || CASE WHEN length(f[3]) = 2 THEN '20' ELSE '' END || f[3] || ' '
+                      || f[4] || ':' || f[5] || ':' || coalesce(f[6], '00'), '%m/%d/%Y %H:%M:%S') END AS ts
+  FROM fields)
+SELECT order_id, product_id, customer_id, supplier_id, order_id AS time_id, store_id, quantity,
+       CAST(amount AS DECIMAL(10,2)) AS total_sale, ts AS sale_ts
+FROM again WHERE ts IS NOT NULL AND NOT missing_product AND NOT missing_customer AND abs(amount) < 100000000
+  AND NOT EXISTS (SELECT 1 FROM fact_sales s WHERE s.order_id = again.order_id
+                  AND s.product_id = again.product_id AND s.customer_id = again.customer_id)
+QUALIFY row_number() OVER (PARTITION BY order_id, product_id, customer_id ORDER BY ingest_seq) = 1"""
+
+# Every load's own change: each sale key beside its amount after the load before.
+REVENUE_CHANGES_SQL = WAREHOUSE_CTES + """,
+per_load AS (
+  SELECT load_id, order_id, product_id, customer_id, arg_min(total_sale, ingest_seq) AS amount,
+         arg_min(store_id, ingest_seq) AS store_id
+  FROM enriched GROUP BY 1, 2, 3, 4),
+changes AS (
+  SELECT *, lag(amount) OVER (PARTITION BY order_id, product_id, customer_id ORDER BY load_id) AS before
+  FROM per_load),
+first_times AS (
+  SELECT order_id, arg_min(sale_ts, (load_id, ingest_seq)) AS ts FROM enriched GROUP BY 1)
+SELECT load_id, store_name, CAST(year(ts) AS INT) AS year, CAST(quarter(ts) AS INT) AS quarter,
+       count(*) FILTER (WHERE before IS NULL) AS new_sales,
+       count(*) FILTER (WHERE before IS NOT NULL) AS corrected_sales,
+       CAST(sum(amount - coalesce(before, 0)) AS DECIMAL(20,2)) AS revenue_change
+FROM changes JOIN first_times USING (order_id) JOIN dim_store USING (store_id)
+WHERE before IS NULL OR before <> amount GROUP BY 1, 2, 3, 4"""
+
+# One warehouse as of the close of each quarter, beside the one of all lines.
+QUARTER_RESTATEMENT_SQL = WAREHOUSE_CTES + """,
+quarters AS (
+  SELECT DISTINCT CAST(date_trunc('quarter', sale_ts) AS TIMESTAMP) AS q FROM enriched),
+staged AS (
+  SELECT e.*, t.staged_at AT TIME ZONE 'UTC' AS staged_at FROM enriched e JOIN txn_lines t USING (ingest_seq)),
+as_of AS (
+  SELECT q, s.* FROM quarters JOIN staged s ON s.staged_at < q + INTERVAL 3 MONTH
+  UNION ALL SELECT NULL, s.* FROM staged s),
+order_times AS (
+  SELECT q, order_id, date_trunc('quarter', arg_min(sale_ts, (load_id, ingest_seq))) AS oq FROM as_of GROUP BY 1, 2),
+facts AS (
+  SELECT q, order_id, product_id, customer_id, arg_min(total_sale, (-load_id, ingest_seq)) AS amount,
+         any_value(store_id) AS store_id
+  FROM as_of GROUP BY 1, 2, 3, 4),
+placed AS (
+  SELECT f.*, t.oq FROM facts f JOIN order_times t ON t.order_id = f.order_id AND t.q IS NOT DISTINCT FROM f.q),
+closed AS (
+  SELECT store_name, q, sum(amount) AS revenue FROM placed JOIN dim_store USING (store_id) WHERE oq = q GROUP BY 1, 2),
+final AS (
+  SELECT store_name, p.oq, sum(p.amount) AS revenue, count(*) FILTER (WHERE c.amount IS NULL) AS late_sales,
+         count(*) FILTER (WHERE c.amount <> p.amount) AS changed_sales
+  FROM placed p JOIN dim_store USING (store_id)
+  LEFT JOIN facts c ON c.q = p.oq AND c.order_id = p.order_id AND c.product_id = p.product_id AND c.customer_id = p.customer_id
+  WHERE p.q IS NULL GROUP BY 1, 2)
+SELECT f.store_name, CAST(year(oq) AS INT) AS year, CAST(quarter(oq) AS INT) AS quarter,
+       CAST(coalesce(c.revenue, 0) AS DECIMAL(20,2)) AS closed_revenue, CAST(f.revenue AS DECIMAL(20,2)) AS final_revenue,
+       late_sales, changed_sales
+FROM final f LEFT JOIN closed c ON c.store_name = f.store_name AND c.q = f.oq"""
