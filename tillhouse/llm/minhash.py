@@ -6,8 +6,8 @@
    sorts all sets by their slice.  Sets with a long common prefix stand together
    and are candidates.  How long it must be depends on the region: where a prefix
    has too many sets, a longer one is asked for.
-3. *Families.*  Candidates whose whole signatures agree well enough are joined,
-   nearest neighbours first; two that are already joined aren't compared.  Should
+3. *Families.*  Candidates whose whole signatures agree well enough are joined
+   (a short sketch of them shows it), nearest neighbours first; two that are already joined aren't compared.  Should
    a region be crowded even at the longest prefix, all its sets are joined.  A
    family holds all links of its members, and pairs that are no link as well.
 4. *Links.*  Within a family, full sets decide.  Families that are too large for
@@ -36,8 +36,9 @@ SIMILAR_PERCENT = 80
 TREES = 32
 PREFIXES = (4, 5, 6)  # values that must agree, from open regions to crowded ones
 REGION_SETS = 1000
-# Five standard deviations below the similarity that counts.
-SIGNATURE_AGREES = 0.65
+# Sketches keep two bits of each value.  A just similar pair agrees in 163 of 192 values; this is five
+# standard deviations less.
+SKETCH_AGREES = 138
 BLOCK_SETS, BLOCK_SHINGLES = 2000, 2**20
 
 VALUES = TREES * PREFIXES[-1]
@@ -46,6 +47,7 @@ LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _RANDOM = np.random.default_rng(11)
 FACTORS = _RANDOM.integers(0, 2**31, VALUES, np.uint32) * np.uint32(2) + np.uint32(1)
 MASKS = _RANDOM.integers(0, 2**32, VALUES, np.uint32)
+EQUAL_PAIRS = np.array([sum(not x >> shift & 3 for shift in (0, 2, 4, 6)) for x in range(256)], np.uint8)
 FIRST_WORD, LONE_WORD = np.uint64(0x9E37_79B9_7F4A_7C15), np.uint64(0xC2B2_AE3D_27D4_EB4F)
 
 
@@ -84,13 +86,17 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def summarise(texts: list[str | None]) -> list[list]:
-    """Size of each text's set, a digest of it and its signature."""
+    """Size of each text's set, a digest of it, its signature and a sketch of that: two bits of each value."""
     hashes = WordHashes()
     sets = [shingle_set(t, hashes) for t in texts]
     full = [s for s in sets if len(s)]
-    rows = iter(signatures(full) if full else ())
-    return [[len(s) for s in sets], [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
-            [next(rows).tobytes() if len(s) else None for s in sets]]
+    values = signatures(full) if full else np.zeros((0, VALUES), np.uint16)
+    low = (values & np.uint16(3)).astype(np.uint8)
+    short = low[:, ::4] | low[:, 1::4] << 2 | low[:, 2::4] << 4 | low[:, 3::4] << 6
+    columns: list[list] = [[len(s) for s in sets], [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]]
+    for rows in (iter(values), iter(short)):
+        columns.append([next(rows).tobytes() if len(s) else None for s in sets])
+    return columns
 
 
 def full_sets(texts: list[str | None]) -> list[bytes]:
@@ -149,10 +155,10 @@ class Joined:
         return used
 
 
-def like_signatures(table: pa.Table) -> list[tuple[int, int]]:
+def like_sketches(table: pa.Table) -> list[tuple[int, int]]:
     """Sets of one region to join, found among ever farther neighbours in sorted order."""
     region, node = table.column("region").to_numpy(), table.column("node").to_numpy()
-    values = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint16).reshape(-1, VALUES)
+    bits = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, VALUES // 4)
     joined, edges = Joined(len(node)), []
     left = np.arange(len(node))
     for distance in range(1, len(node)):
@@ -162,7 +168,7 @@ def like_signatures(table: pa.Table) -> list[tuple[int, int]]:
             break
         apart = left[joined.root[left] != joined.root[left + distance]]
         for some in np.array_split(apart, 1 + len(apart) // 10_000):
-            agree = (values[some] == values[some + distance]).sum(axis=1) >= SIGNATURE_AGREES * VALUES
+            agree = EQUAL_PAIRS[bits[some] ^ bits[some + distance]].sum(axis=1) >= SKETCH_AGREES
             edges += joined.join(some[agree], some[agree] + distance)
     return [(node[a], node[b]) for a, b in edges]
 
@@ -203,7 +209,7 @@ def prefix_key(tree: Column, slice_: Column, values: int) -> Column:
 def find_families(sets: DataFrame) -> DataFrame:
     """``node, root`` for every set that may have a link; linked sets have the same root.
 
-    ``sets`` has a number (``node``) and a ``signature`` for each distinct set.
+    ``sets`` has a number (``node``), a ``signature`` and its ``sketch`` for each distinct set.
     """
     width = VALUE_BYTES * PREFIXES[-1]
     places = sets.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
@@ -215,7 +221,8 @@ def find_families(sets: DataFrame) -> DataFrame:
         counts = keyed.groupBy("region").agg(
             F.count(F.lit(1)).alias("n"), F.min("node").alias("lowest")).where("n > 1").checkpoint()
         near = keyed.select("node", "region").join(counts.where(f"n <= {REGION_SETS}").select("region"), "region")
-        edges.append(map_groups(near.join(sets, "node"), "region", ["signature"], "a long, b long", like_signatures))
+        edges.append(map_groups(near.join(sets.select("node", "sketch"), "node"), "region", ["sketch"],
+                                "a long, b long", like_sketches))
         crowded = counts.where(f"n > {REGION_SETS}")
         if crowded.isEmpty():
             break
@@ -256,13 +263,13 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     work_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("text_hash"),
                         F.col(text_col).alias("text"))
-    found = map_texts(texts, ["id", "text_hash"], "text", "n_shingles long, digest binary, signature binary",
-                      summarise).checkpoint()
-    sets = (found.where("n_shingles > 0").groupBy("digest", "n_shingles", "signature")
+    found = map_texts(texts, ["id", "text_hash"], "text",
+                      "n_shingles long, digest binary, signature binary, sketch binary", summarise).checkpoint()
+    sets = (found.where("n_shingles > 0").groupBy("digest", "n_shingles", "signature", "sketch")
             .agg(F.min("id").alias("first"), F.min(F.struct("id", "text_hash")).alias("sample"))
             .withColumn("node", F.monotonically_increasing_id()).checkpoint())
 
-    families = find_families(sets.select("node", "signature")).join(sets, "node").select(
+    families = find_families(sets).join(sets, "node").select(
         "root", "node", "n_shingles", F.col("sample.id").alias("sample_id"),
         F.col("sample.text_hash").alias("sample_hash")).checkpoint()
     full = texts.join(families, texts["id"].eqNullSafe(families["sample_id"])
