@@ -166,6 +166,18 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary, keep: list[str],
     return map_texts(encoded, keep, ids_col, "decoded binary", lambda ids: [shared.value.decode(ids)])
 
 
+def encode_checked(docs: DataFrame, vocabulary: Vocabulary, keep: list[str], text_col: str = "text") -> DataFrame:
+    """``keep`` columns, ``token_ids``, and whether they decode to the exact text (``decodes``)."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def compute(texts: list[str | None]) -> list[list]:
+        ids = shared.value.encode(texts)
+        return [ids, [decoded == (text or "").encode("utf-8", "surrogatepass")
+                      for decoded, text in zip(shared.value.decode(ids), texts)]]
+
+    return map_texts(docs, keep, text_col, "token_ids binary, decodes boolean", compute)
+
+
 def tokenizer_file(name: str = "byte_bpe_multi_50k.tiktoken") -> str:
     """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

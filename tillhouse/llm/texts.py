@@ -14,7 +14,7 @@ SLICE_BYTES = 2 * 2**20
 SLICE_ROWS = 4096
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: int | str) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts stay within the slice size."""
     sizes = pc.binary_length(batch.column(column)).to_pylist()
     start = total = 0
@@ -34,12 +34,18 @@ def map_texts(docs: DataFrame, keep: list[str], text_col: str, fields: str,
     ``compute`` takes a list of texts (null as None), and a list for each column
     in ``also``.  It returns one list or Arrow array of values for each field.
     Rows and their number do not change.  A computed field replaces a kept column
-    of the same name.
+    of the same name.  A text that is kept is sent only once.
     """
     added = _parse_datatype_string(fields)
     keep = [c for c in keep if c not in added.names]
-    inputs = [docs[text_col].alias("__text"), *(docs[c].alias(f"__also_{c}") for c in also)]
+    inputs = [docs[c].alias(f"__also_{c}") for c in also]
+    if text_col in keep:
+        text_at = keep.index(text_col)
+    else:
+        text_at = len(keep)
+        inputs.insert(0, docs[text_col].alias("__text"))
     frame = docs.select(*keep, *inputs)
+    texts_at = [text_at, *range(len(frame.columns) - len(also), len(frame.columns))]
     schema = StructType([*frame.schema.fields[:len(keep)], *added.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,12 +53,14 @@ def map_texts(docs: DataFrame, keep: list[str], text_col: str, fields: str,
 
         target = to_arrow_schema(schema)
         for batch in batches:
-            for part in slices(batch, "__text"):
-                values = compute(*(c.to_pylist() for c in part.columns[len(keep):]))
+            for part in slices(batch, text_at):
+                values = compute(*(part.column(i).to_pylist() for i in texts_at))
                 arrays = [*part.columns[:len(keep)], *(
                     v if isinstance(v, pa.Array) else pa.array(v, target.field(len(keep) + i).type)
                     for i, v in enumerate(values))]
                 yield pa.RecordBatch.from_arrays(
                     [a.cast(f.type) for a, f in zip(arrays, target)], schema=target)
 
+        pa.default_memory_pool().release_unused()  # the process may wait for its next task for a while
+
     return frame.mapInArrow(run, schema)
