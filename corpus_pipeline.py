@@ -7,7 +7,7 @@ return the columns that they were given; a column may have any name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import benchmarks, byte_pairs, languages, private_data, simhash
@@ -17,8 +17,13 @@ DOCUMENT = "document"
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """The whole row as one column beside its text, so that computed columns can't clash with it."""
-    return docs.select(F.struct("*").alias(DOCUMENT), F.col("text"))
+    """The text, and all other columns as one, so that computed columns can't clash with them."""
+    return docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias(DOCUMENT), "text")
+
+
+def _unpacked(found: DataFrame, columns: list[str], changed: dict[str, Column] | None = None) -> DataFrame:
+    changed = {"text": F.col("text")} | (changed or {})
+    return found.select(*[changed.get(c, F.col(DOCUMENT)[c]).alias(c) for c in columns])
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,10 +35,10 @@ def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     if docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).isEmpty():
         return docs.where(F.col("text").rlike(r"\p{L}"))
     model = languages.fit(docs)
-    found = languages.identify(_packed(docs), model, [DOCUMENT])
+    found = languages.identify(_packed(docs), model, [DOCUMENT, "text"])
     least = F.create_map(*[F.lit(x) for pair in zip(model.languages, model.least_letters) for x in pair])
-    return found.where((F.col("lang_pred") != languages.UNKNOWN)
-                       & (F.col("phrase_letters") >= least[F.col("lang_pred")])).select(f"{DOCUMENT}.*")
+    known = (F.col("lang_pred") != languages.UNKNOWN) & (F.col("phrase_letters") >= least[F.col("lang_pred")])
+    return _unpacked(found.where(known), docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -54,15 +59,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that share ten consecutive words with a benchmark item."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    found = benchmarks.find_passages(_packed(docs), benchmark, [DOCUMENT])
-    return found.where(F.size("spans") == 0).select(f"{DOCUMENT}.*")
+    found = benchmarks.find_passages(_packed(docs), benchmark, [DOCUMENT, "text"])
+    return _unpacked(found.where(F.size("spans") == 0), docs.columns)
 
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Put surrogates in place of personal data; ``n_chars`` follows the new text."""
     found = private_data.replace_in_documents(_packed(docs), private_data.surrogate_key(spark), [DOCUMENT])
-    changed = {"text": F.col("clean_text"), "n_chars": F.char_length("clean_text").cast("long")}
-    return found.select(*[changed.get(c, F.col(DOCUMENT)[c]).alias(c) for c in docs.columns])
+    return _unpacked(found, docs.columns, {
+        "text": F.col("clean_text"), "n_chars": F.char_length("clean_text").cast("long")})
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -71,14 +76,9 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     ``token_ids`` holds little-endian 32-bit integers; a null text has none.
     """
     vocabulary = byte_pairs.Vocabulary.read(byte_pairs.tokenizer_file())
-    texts = docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"))
-    encoded = byte_pairs.encode_texts(
-        texts.withColumn("text_sha256", F.sha2("text", 256)), vocabulary, ["doc_id", "lang", "source", "text_sha256"])
-    kept = ["doc_id", "lang", "source", "text_sha256", "token_ids"]
-    decoded = byte_pairs.decode_tokens(encoded, vocabulary, kept)
-    return decoded.select("doc_id", "lang", "source", "token_ids",
-                          (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-                          (F.sha2("decoded", 256) == F.col("text_sha256")).alias("decodes"))
+    kept = ["doc_id", "lang", "source"]
+    encoded = byte_pairs.encode_checked(docs.select(*kept, "text"), vocabulary, kept)
+    return encoded.select(*kept, "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "decodes")
 
 
 STAGES = [
