@@ -24,6 +24,16 @@ LONG = "A sentence of running text that goes on for a while, as articles do. " *
     (f"<div><p>{LONG}<p>Short.<p>{LONG}</div><aside><article>teaser</article></aside>", f"{LONG.strip()}\nShort.\n{LONG.strip()}"),
     (f"<div><p>{LONG}<p>{LONG}</div><ul><li><a>1</a><li><a>2</a><li><a>3</a></ul><article>teaser</article>",
      f"{LONG.strip()}\n{LONG.strip()}"),
+    # Names of headings and paragraphs come from their own text.
+    (f"<article><p>{LONG}<h2 id='related-work'>Related work</h2><p class=notice>x<h2 id=search>Search</h2><p>y</article>",
+     f"{LONG.strip()}\nRelated work\nx\nSearch\ny"),
+    (f"<article><p>{LONG}<div class=section id=related-work><h2>Related work</h2><p>y</div></article>", f"{LONG.strip()}\nRelated work\ny"),
+    # Long comments and notices, and an advert that is longer than the article.
+    (f"<div class=cookie-notice><p>{LONG}</div><article><p>{LONG * 3}</article><div class=comments><p>{LONG}</div>", (LONG * 3).strip()),
+    ("<div class=ad>Buy many of these now.</div><article><p>Short.</article>", "Short."),
+    # Links inside a text without article tags.
+    (f"<p>{LONG}<ul><li><a>1</a><li><a>2</a><li><a>3</a><li><a>4</a></ul><p>The end.<p><a>5</a><p><a>6</a><p><a>7</a><p>© A shop.",
+     f"{LONG.strip()}\n1\n2\n3\n4\nThe end."),
 ])
 def test_pages(page, text):
     assert main_text(page) == text

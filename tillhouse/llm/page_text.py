@@ -1,12 +1,12 @@
 """Extract the main text of a web page from the distribution of its text lines.
 
 The markup is cut into lines, one for each block element.  A line weighs as many
-characters as it has of running text.  Names and tags shift the weights but never
-decide alone: short lines weigh nothing in an element that is named like page
-furniture, or outside the article, unless most of the page's text is there.  The weights are summed over a sliding window of
-lines.  Where the sum surges from nothing to a passage's worth of text the main
-text begins, where it dives back to nothing it ends, and all lines between are
-kept.
+characters as it has of running text.  Lines in a container that is named like page
+furniture are left out, and lines outside the article weigh less, unless most of the
+page's text is there.  The weights are summed over a sliding window of lines.
+Where the sum surges from nothing to a passage's worth of text the main text begins,
+where it dives back to nothing it ends, and all lines between are kept.  Links end a
+text only if no sentence follows them.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.texts import map_texts
 
 WINDOW_LINES = 3
+BRIDGED_LINES = 12  # links and other lines without text that a text may hold
 SURGE_CHARS = 80  # text in a window that makes a passage; less on pages that have less
 
 MARKUP = re.compile(r"""
@@ -36,14 +37,19 @@ INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em fon
 SPACES = frozenset(["br", "td", "th"])  # a gap inside the line
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FURNITURE_TAGS = frozenset(["nav", "footer", "aside", "menu", "dialog", "head"])
+# Elements whose names say what their content is; names of headings and paragraphs follow their own text.
+CONTAINERS = frozenset("details div dl fieldset form ol section table ul".split())
 # Words in class, id or role that hint at page furniture.
 FURNITURE_WORDS = frozenset("""ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment
     comments complementary consent contentinfo cookie cookies disqus footer login masthead menu menubar modal nav navbar
     navigation newsletter notice pagination pager popup promo promoted promotion related replies respond search share
     sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
+# An id made from a heading ("related-work") has other words too, beside these.
+ID_WORDS = FURNITURE_WORDS | frozenset("area block bottom box container content left links list posts right section top wrapper".split())
+NAMED = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
 WORDS = re.compile(r"[a-z]+")
+SENTENCE = re.compile(r"""(?!.*(?:©|copyright|all rights reserved)).*[.!?:…]["'”»)]*\Z""", re.IGNORECASE | re.DOTALL)
 
 
 @dataclass(eq=False)
@@ -72,8 +78,13 @@ def is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
 
 
 def is_named_furniture(tag: str, attributes: str) -> bool:
-    names = " ".join(NAMED.findall(attributes or "")).lower()
-    return tag == "form" or bool(names and FURNITURE_WORDS.intersection(WORDS.findall(names)))
+    if tag not in CONTAINERS:
+        return False
+    for attribute, value in NAMED.findall(attributes or ""):
+        words = set(WORDS.findall(value.lower()))
+        if words & FURNITURE_WORDS and (attribute.lower() != "id" or words <= ID_WORDS):
+            return True
+    return tag == "form"
 
 
 def page_lines(page: str) -> list[Line]:
@@ -166,15 +177,17 @@ def page_lines(page: str) -> list[Line]:
 
 
 def weigh(lines: list[Line], total: int) -> list[Line]:
-    """Lower the weights by what names and tags say, where most of the page's text does not contradict."""
+    """Apply what names and tags say, where most of the page's text does not contradict.
+
+    A few words never contradict a name, as long as there is other text.
+    """
     has_article = 2 * sum(line.weight for line in lines if line.in_article) >= total
     out = []
     for line in lines:
-        named = line.hint is not None and 2 * line.hint.chars < total
-        signs = named + (has_article and not line.in_article)
-        weight = max(0, line.weight - SURGE_CHARS * signs)
-        if weight or not named:
-            out.append(Line(line.text, weight))
+        if line.hint is not None and (2 * line.hint.chars < total or line.hint.chars < min(SURGE_CHARS, total)):
+            continue
+        outside = has_article and not line.in_article
+        out.append(Line(line.text, max(0, line.weight - SURGE_CHARS * outside)))
     return out
 
 
@@ -184,14 +197,17 @@ def main_lines(lines: list[Line]) -> list[str]:
     sums = [sum(weights[max(0, i - WINDOW_LINES + 1):i + 1]) for i in range(len(lines) + WINDOW_LINES)]
     surge = min(SURGE_CHARS, max(sums, default=0))
     kept: list[str] = []
-    start = None
+    start = end = None
     for i, total in enumerate(sums):
         if total and start is None:
             start = i
         if not total and start is not None:
-            if max(sums[start:i]) >= surge:
-                # The window is empty again some lines after the last text.
-                kept += [line.text for line in lines[start:i - WINDOW_LINES + 1]]
+            # The window is empty again some lines after the last text.
+            last = i - WINDOW_LINES + 1
+            goes_on = end is not None and start - end <= BRIDGED_LINES and SENTENCE.match(lines[start].text)
+            if goes_on or max(sums[start:i]) >= surge:
+                kept += [line.text for line in lines[end if goes_on else start:last]]
+                end = last
             start = None
     return kept
 
