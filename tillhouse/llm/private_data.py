@@ -1,7 +1,9 @@
 """Replace personal data in texts by keyed surrogates of the same kind and shape.
 
 A surrogate keeps the length, punctuation, letter case, script and, for names,
-the gender of what it replaces.  Each character class is moved by a keyed
+the gender of what it replaces.  It is valid where the original is: card numbers keep
+their issuer and pass their check digit, network addresses stay private or public, and
+mail goes to the domain ``example``, which is reserved and belongs to nobody.  Each character class is moved by a keyed
 permutation or a keyed alphabet shift, so the mapping is one-to-one for
 every shape: the same entity always gets the same surrogate and two entities
 never share one, over all documents and runs with the same key, without a table
@@ -13,8 +15,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+import secrets
 from collections.abc import Callable
 from functools import lru_cache
+from ipaddress import ip_address, ip_network
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,12 +142,57 @@ def _place(c: str) -> tuple[str, int]:
     return (near, near.index(c)) if c in near else ("", 0)
 
 
+# First address and prefix length of each kind of special network; the space between them is public.
+NETWORKS = {"private": ("10.0.0.0/8", "172.16.0.0/12", "192.168.0.0/16"), "shared": ("100.64.0.0/10",),
+            "own host": ("127.0.0.0/8",), "own link": ("169.254.0.0/16",), "this network": ("0.0.0.0/8",),
+            "examples": ("192.0.2.0/24", "198.51.100.0/24", "203.0.113.0/24"),
+            "multicast": ("224.0.0.0/4",), "reserved": ("240.0.0.0/4",)}
+
+
+def _address_ranges() -> list[tuple[str, int, int]]:
+    """Kind, first and last address of every stretch, in order."""
+    special = sorted((int(n.network_address), int(n.broadcast_address), kind)
+                     for kind, texts in NETWORKS.items() for n in map(ip_network, texts))
+    ranges, at = [], 0
+    for first, last, kind in special:
+        if first > at:
+            ranges.append(("public", at, first - 1))
+        ranges.append((kind, first, last))
+        at = last + 1
+    return ranges
+
+
+ADDRESS_RANGES = _address_ranges()
+
+
 def _fake_ip(text: str, key: bytes) -> str:
-    value = 0
-    for part in text.split("."):
-        value = value << 8 | int(part)
-    value = move(value, 2**32, key, "ip")
-    return ".".join(str(value >> s & 255) for s in (24, 16, 8, 0))
+    """Another address of the same kind."""
+    value = int(ip_address(text))
+    kind = next(k for k, first, last in ADDRESS_RANGES if first <= value <= last)
+    same = [(first, last) for k, first, last in ADDRESS_RANGES if k == kind]
+    place = sum(min(last, value - 1) - first + 1 for first, last in same if first < value)
+    place = move(place, sum(last - first + 1 for first, last in same), key, kind)
+    for first, last in same:
+        if place <= last - first:
+            return str(ip_address(first + place))
+        place -= last - first + 1
+    raise AssertionError("no such address")
+
+
+def check_digit(digits: str) -> int:
+    """The digit that completes a card number."""
+    doubled = [int(d) * (2 if i % 2 == 0 else 1) for i, d in enumerate(reversed(digits))]
+    return -sum(d // 10 + d % 10 for d in doubled) % 10
+
+
+def _fake_card(text: str, key: bytes) -> str:
+    """Another number of the same issuer; its check digit is off by as much as that of the original."""
+    digits = re.sub(r"\D", "", text)
+    issuer, account = digits[:6], digits[6:-1]
+    moved = issuer + str(move(int(account), 10 ** len(account), key, "card" + issuer)).zfill(len(account))
+    off = int(digits[-1]) - check_digit(digits[:-1])
+    fresh = iter(f"{moved}{(check_digit(moved) + off) % 10}")
+    return "".join(next(fresh) if c.isdigit() else c for c in text)
 
 
 def _fake_name(text: str, key: bytes) -> str:
@@ -163,7 +212,7 @@ def _fake_name(text: str, key: bytes) -> str:
 def _fake_email(text: str, key: bytes) -> str:
     local, _, domain = text.rpartition("@")
     host, _, top = domain.rpartition(".")
-    return f"{reshape(local, key, 'local')}@{reshape(host, key, 'host')}.{top}"
+    return f"{reshape(local, key, 'local')}@{reshape(host, key, 'host')}-{top}.example"
 
 
 def _fake_phone(text: str, key: bytes) -> str:
@@ -184,7 +233,7 @@ def _fake_secret(text: str, key: bytes) -> str:
 MAKERS: dict[str, Callable[[str, bytes], str]] = {
     "email": _fake_email, "secret": _fake_secret, "ip": _fake_ip, "phone": _fake_phone, "name": _fake_name,
     "iban": lambda text, key: text[:2] + reshape(text[2:], key, "iban"),
-    "card": lambda text, key: reshape(text, key, "card"),
+    "card": _fake_card,
     "ssn": lambda text, key: reshape(text, key, "ssn"),
 }
 
@@ -255,8 +304,12 @@ def replace_in_documents(docs: DataFrame, key: str, keep: list[str], text_col: s
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The key of the session's setting ``spark.tillhouse.surrogateKey``; set your own to keep it secret."""
-    return spark.conf.get("spark.tillhouse.surrogateKey", "tillhouse")
+    """The key of the session's setting ``spark.tillhouse.surrogateKey``, else a new random one.
+
+    Whoever has the key can undo the surrogates.  Without the setting nobody has it,
+    and each call gives other surrogates.
+    """
+    return spark.conf.get("spark.tillhouse.surrogateKey", None) or secrets.token_hex(32)
 
 
 def run_replace_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
