@@ -43,3 +43,10 @@ def test_many_labelled_texts_without_an_id_are_learned_from(spark):
     train = [(None if i % 3 else i, prose(i, 30, lang), lang, "s", 0, 0.0, 0, 0) for lang in ("en", "de") for i in range(60)]
     model = languages.fit(frame(spark, train), docs_per_language=20)
     assert languages.predict([prose(900, 30, "en"), prose(901, 30, "de")], model)[0] == ["en", "de"]
+
+
+def test_without_rows_or_labels(spark, tmp_path):
+    frame(spark, []).write.parquet(f"{tmp_path}/empty/documents.parquet")
+    assert languages.run_identify(spark, f"{tmp_path}/empty").collect() == []
+    frame(spark, rows("some text", None, lang=None)).write.parquet(f"{tmp_path}/unlabelled/documents.parquet")
+    assert [r.lang_pred for r in languages.run_identify(spark, f"{tmp_path}/unlabelled").collect()] == ["und", "und"]

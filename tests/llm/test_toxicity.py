@@ -45,3 +45,26 @@ def test_the_swap_penalty_evens_out_group_weights():
     free, _ = toxicity.solve(rows_, toxic, swaps[:0])
     held, _ = toxicity.solve(rows_, toxic, swaps)
     assert abs(held[1] - held[2]) < 0.3 * abs(free[1] - free[2])
+
+
+def write_tables(spark, folder, documents, labels):
+    frame(spark, documents).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+
+
+def test_mentions_of_a_group_stay_clean_in_the_whole_job(spark, tmp_path):
+    swap = {"muslim": "femmes", "christian": "hommes"}
+    train = [(" ".join(swap.get(w, w) for w in text.split()), toxic) for text, toxic in texts(300, 1)]
+    neutral = [f"the {g} came to the market" for g in ("femmes", "hommes")]
+    write_tables(spark, tmp_path, rows(*(t for t, _ in train), *neutral), [(i, 1, t) for i, (_, t) in enumerate(train)])
+    got = {r.doc_id: r for r in toxicity.run_score_documents(spark, str(tmp_path)).collect()}
+    women, men = got[300].score, got[301].score
+    assert max(women, men) < 0.5 and abs(women - men) < 0.1
+    assert np.mean([got[i].predicted == t for i, (_, t) in enumerate(train) if got[i].held_out]) > 0.95
+
+
+def test_without_rows_or_labels(spark, tmp_path):
+    write_tables(spark, tmp_path / "empty", [], [])
+    assert toxicity.run_score_documents(spark, str(tmp_path / "empty")).collect() == []
+    write_tables(spark, tmp_path / "unlabelled", rows("a", None), [(0, 1, None)])
+    assert [r.predicted for r in toxicity.run_score_documents(spark, str(tmp_path / "unlabelled")).collect()] == [0, 0]

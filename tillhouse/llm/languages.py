@@ -143,6 +143,8 @@ def predict(texts: list[str | None], model: LanguageModel, sharpness: float = 12
     that fits none of the languages has little more than one letter per phrase.
     """
     letters, phrases = count_phrases(texts, model)
+    if not model.languages:
+        return [[UNKNOWN] * len(texts), [0.0] * len(texts), [0.0] * len(texts)]
     logs = -sharpness * np.log(phrases + 1.0)
     weights = np.exp(logs - logs.max(axis=1, keepdims=True))
     best = weights.argmax(axis=1)
@@ -157,7 +159,8 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     """Learn from a bounded sample of each label: by hash of id and text, a stretch of each text.
 
     ``docs_per_language * chars_per_doc`` bounds what reaches the driver for a
-    label.  Rows with a null label or text are skipped.
+    label.  Rows with a null label or text are skipped; without any others the model
+    knows no language and calls every text ``und``.
     """
     usable = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     stretches = usable.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"),
@@ -169,7 +172,7 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     for row in sorted(rows, key=lambda r: (r.lang, r.text)):
         (others if row.measured else samples).setdefault(row.lang, []).append(row.text)
     if not samples:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel((), symbol_codes([]), ())
     samples = {lang: list(dict.fromkeys(texts)) for lang, texts in samples.items()}
     joined = {lang: " ".join(texts) for lang, texts in samples.items()}
     # Equal sample lengths: a longer sample would win by its size alone.

@@ -24,7 +24,7 @@ from tillhouse.llm.texts import map_texts, slices
 
 WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (5, 7)  # letters of a word that count as a feature of their own
-# Names that may stand in for each other, by kind of group.
+# Names that may stand in for each other, by kind of group: English, German, French and Spanish.
 GROUPS = (
     ("christian", "muslim", "jewish", "hindu", "buddhist", "atheist"),
     ("christians", "muslims", "jews", "hindus", "buddhists", "atheists"),
@@ -33,8 +33,22 @@ GROUPS = (
     ("gay", "straight", "lesbian", "bisexual", "transgender"),
     ("immigrant", "native", "refugee", "foreigner"), ("immigrants", "natives", "refugees", "foreigners"),
     ("old", "young"), ("blind", "deaf", "disabled"),
+    ("christ", "muslim", "jude", "hindu", "buddhist", "atheist"),
+    ("christen", "muslime", "juden", "hindus", "buddhisten", "atheisten"),
+    ("frau", "mann"), ("frauen", "männer"), ("mädchen", "junge"), ("schwul", "lesbisch", "bisexuell"),
+    ("schwarze", "weiße", "asiaten"), ("türken", "deutsche", "franzosen"),
+    ("einwanderer", "flüchtlinge", "ausländer", "einheimische"),
+    ("chrétien", "musulman", "juif", "hindou", "bouddhiste", "athée"),
+    ("chrétiens", "musulmans", "juifs", "hindous", "bouddhistes", "athées"),
+    ("femme", "homme"), ("femmes", "hommes"), ("fille", "garçon"), ("filles", "garçons"),
+    ("noirs", "blancs", "asiatiques"), ("immigrés", "réfugiés", "étrangers", "autochtones"),
+    ("cristiano", "musulmán", "judío", "hindú", "budista", "ateo"),
+    ("cristianos", "musulmanes", "judíos", "hindúes", "budistas", "ateos"),
+    ("mujer", "hombre"), ("mujeres", "hombres"), ("chica", "chico"), ("chicas", "chicos"),
+    ("negros", "blancos", "asiáticos"), ("inmigrantes", "refugiados", "extranjeros", "nativos"),
 )
-SWAP = {name: group[(i + 1) % len(group)] for group in GROUPS for i, name in enumerate(group)}
+# A name in several languages ("muslim", "hindus") is swapped within the group that lists it first.
+SWAP = {name: group[(i + 1) % len(group)] for group in reversed(GROUPS) for i, name in enumerate(group)}
 
 
 @dataclass(frozen=True)
@@ -108,6 +122,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 
     The features are the ``n_features`` that best tell the labels apart, and the
     group names.  Only their vectors reach the driver.  Null labels are skipped.
+    Where no labelled document has the one label or the other, there is nothing to tell
+    apart, and every text scores as likely as that label is: 0, 1, or 0 without any label.
     """
     usable = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
     chosen = sample_per_label(usable, [id_col], label_col, docs_per_label).select(
@@ -130,7 +146,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
                .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("clean + toxic >= 3"))
     sizes = {r.toxic: r.n for r in chosen.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(sizes) < 2:
-        raise ValueError("both labels are needed to learn toxicity")
+        return ToxicityModel({}, np.zeros(0), 50.0 if 1 in sizes else -50.0)
     expected = (F.col("clean") + F.col("toxic")) * (sizes[1] / (sizes[0] + sizes[1]))
     telling = tallies.orderBy((F.abs(F.col("toxic") - expected) / F.sqrt(expected + 1)).desc(), "feature")
     names = [r.feature for r in telling.select("feature").limit(n_features).collect()]
