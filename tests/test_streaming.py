@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tillhouse import schemas, streaming
-from tillhouse.plans import jobs
+from tillhouse.plans import jobs, warehouse
 from tillhouse.plans.warehouse import Warehouse, load_lines
 
 from .feeds import LINES, write_feeds
@@ -76,3 +76,36 @@ def test_stream_dedup_keeps_each_key_once(spark):
     keys = [(r.order_id, r.product_id, r.customer_id, r.quantity) for r in out.collect()]
     assert len(keys) == 8
     assert (100, 1, 1, 1) in keys
+
+
+def test_a_line_dated_far_ahead_loses_no_other(spark):
+    # Made-up lines: load 1 has a mistyped year, load 3 a sale from long before.
+    lines = [(100, "1/5/2019 9:05", 1, 1, 1), (101, "1/5/2099 9:05", 1, 1, 1), (102, "1/6/2019 9:05", 1, 1, 1),
+             (103, "1/7/2019 9:05", 1, 1, 1), (104, "1/7/2015 9:05", 1, 1, 1), (102, "1/6/2019 9:05", 1, 1, 1)]
+    tables = write_feeds(spark, lines, loads=[1, 1, 2, 3, 3, 3])
+    m = jobs.masters_for(spark, tables)
+    work = tempfile.mkdtemp(prefix="tillhouse-watermark-")
+    dropped = 0
+    for load in (1, 2, 3):
+        spark.read.parquet(f"{tables}/txn_lines.parquet").where(F.col("load_id") == load).coalesce(1).write.mode(
+            "append").parquet(f"{work}/arrivals")
+        enriched = streaming.enrich_stream(
+            streaming.staged_line_stream(spark, f"{work}/arrivals"), m.products, m.customers, keep_staged_at=True)
+        query = streaming.write_stream_to_table(
+            streaming.dedup_within_watermark(enriched), f"{work}/out", f"{work}/checkpoint")
+        streaming.run_to_completion(query)
+        dropped += streaming.dropped_lines(query)
+    assert sorted(r.order_id for r in spark.read.parquet(f"{work}/out").collect()) == [100, 101, 102, 103]
+    assert dropped == 1
+
+
+def test_many_small_loads_leave_few_folders(spark, monkeypatch):
+    monkeypatch.setattr(warehouse, "MOST_FOLDERS", 2)
+    tables = write_feeds(spark, [(i, "1/5/2019 9:05", 1, i, 1) for i in range(5)])
+    m = jobs.masters_for(spark, tables)
+    wh = Warehouse.create(spark, tempfile.mkdtemp(prefix="tillhouse-folders-"))
+    lines = spark.read.parquet(f"{tables}/txn_lines.parquet")
+    for i in range(5):
+        load_lines(wh, lines.where(F.col("order_id") == i), m.products, m.customers, insert_only=True)
+        assert all(len(folders) <= 2 for folders in wh._fact_folders()[1].values())
+    assert sorted(r.quantity for r in wh.fact().collect()) == list(range(5))

@@ -49,20 +49,39 @@ def product_pair_counts(fact: DataFrame) -> DataFrame:
              .agg(F.sum(F.col("ma") * F.col("mb")).cast("bigint").alias("pair_count")))
 
 
-def product_affinity(fact: DataFrame, dim_product: DataFrame, k: int = 5) -> DataFrame:
+def product_affinity(fact: DataFrame, dim_product: DataFrame, k: int = 5, first_names: int = 100) -> DataFrame:
     """The k product-name pairs with the most row pairs in the same order.
 
     Names are taken for the lower and the higher id as they are (not
     reordered); ties are broken by the names in binary order.
+
+    Most pairs are never formed.  A name can't be in more row pairs with any
+    other than its rows, each times the most rows that a name has in its order.
+    The ``first_names`` names with the highest such bounds are paired first.  Of
+    the others, only those whose bound reaches the k-th best pair found can
+    change the result.
     """
-    names = dim_product.select("product_id", "product_name")
-    pairs = (product_pair_counts(fact)
-             .join(names.withColumnRenamed("product_id", "product_id_a")
-                   .withColumnRenamed("product_name", "product_a"), "product_id_a")
-             .join(names.withColumnRenamed("product_id", "product_id_b")
-                   .withColumnRenamed("product_name", "product_b"), "product_id_b")
-             .groupBy("product_a", "product_b")
-             .agg(F.sum("pair_count").cast("bigint").alias("pair_count")))
+    work_root(fact.sparkSession)
+    rows = (fact.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("m"))
+            .join(dim_product.select("product_id", "product_name"), "product_id"))
+    named = rows.groupBy("order_id", "product_name").agg(F.sum("m").alias("rows"))
+    most = named.groupBy("order_id").agg(F.max("rows").alias("most"))
+    bounds = (named.join(most, "order_id").groupBy("product_name")
+              .agg(F.sum(F.col("rows") * F.col("most")).alias("bound")).checkpoint())
+    first = bounds.orderBy(F.col("bound").desc(), "product_name").limit(first_names)
+    best = [r.pair_count for r in _top_name_pairs(rows, first, k).collect()]
+    least = best[-1] if len(best) == k else 0
+    return _top_name_pairs(rows, bounds.where(F.col("bound") >= least), k)
+
+
+def _top_name_pairs(rows: DataFrame, names: DataFrame, k: int) -> DataFrame:
+    """The k best pairs among some names; ``rows`` has each order's products with name and number of rows."""
+    some = rows.join(names.select("product_name"), "product_name", "left_semi")
+    a, b = (some.select("order_id", *[F.col(c).alias(f"{c}_{side}") for c in ("product_id", "product_name", "m")])
+            for side in "ab")
+    pairs = (a.join(b, "order_id").where("product_id_a < product_id_b")
+             .groupBy(F.col("product_name_a").alias("product_a"), F.col("product_name_b").alias("product_b"))
+             .agg(F.sum(F.col("m_a") * F.col("m_b")).cast("bigint").alias("pair_count")))
     return pairs.orderBy(F.col("pair_count").desc(), "product_a", "product_b").limit(k)
 
 

@@ -68,6 +68,9 @@ FACT_LOG = StructType([StructField("merge_id", LongType(), True),
                        StructField("version", StringType(), True),
                        StructField("replaces", BooleanType(), True)])
 
+# A month in more folders than this is written anew as one.
+MOST_FOLDERS = 16
+
 DIMENSIONS = ("dim_product", "dim_customer", "dim_supplier", "dim_store", "dim_time")
 TABLES = DIMENSIONS + ("fact_sales",)
 INPUT_TABLES = ("transactions", "products", "customers")
@@ -201,6 +204,12 @@ class Warehouse:
         unused = [f for m in [*months, *gone] for f in before.get(m, [])] if replaces else []
         self._replaced = [f for f in unused if f.split("version=")[1].split("/")[0] in self._written]
 
+    def merge_folders(self) -> None:
+        """Write the months anew to which many small loads have added folders."""
+        crowded = [m for m, folders in self._fact_folders()[1].items() if len(folders) > MOST_FOLDERS]
+        if crowded:
+            self.write_fact(self.fact_stored(crowded), replaces=True)
+
     def fact(self) -> DataFrame:
         return self.fact_stored().select(*FACT_COLUMNS)
 
@@ -287,7 +296,9 @@ def merge_into_fact(wh: Warehouse, incoming: DataFrame, insert_only: bool,
         observed = Observation("fact_inserted")
         fresh = new_sales(existing, incoming)
         wh.write_fact(fresh.observe(observed, F.count(F.lit(1)).alias("n")), replaces=False)
-        return _metrics(observed, fresh, ("n",))["n"], 0
+        inserted = _metrics(observed, fresh, ("n",))["n"]
+        wh.merge_folders()
+        return inserted, 0
     merged = merge_sales(existing, incoming)
     observed = Observation("fact_merged")
     wh.write_fact(merged.observe(observed, F.count_if(F.col("action") == "insert").alias("ins"),

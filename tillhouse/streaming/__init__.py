@@ -1,13 +1,13 @@
 """Structured Streaming versions of the warehouse load."""
 
 from tillhouse.streaming.load import (
-    dedup_stream, dedup_within_watermark, enrich_stream, late_line_counts, reject_stream,
+    dedup_stream, dedup_within_watermark, dropped_lines, enrich_stream, late_line_counts, reject_stream,
     run_to_completion, staged_line_stream, start_late_line_report, start_warehouse_load,
     write_stream_to_table,
 )
 
 __all__ = [
-    "dedup_stream", "dedup_within_watermark", "enrich_stream", "late_line_counts",
+    "dedup_stream", "dedup_within_watermark", "dropped_lines", "enrich_stream", "late_line_counts",
     "reject_stream", "run_to_completion", "staged_line_stream", "start_late_line_report",
     "start_warehouse_load", "write_stream_to_table",
 ]
