@@ -4,7 +4,8 @@ import pytest
 
 from tillhouse.plans import jobs
 
-JOBS = sorted(n for n in dir(jobs) if n.startswith("run_") and n != "run_load_csv")  # reads CSV folders
+JOBS = sorted(n for n in dir(jobs) if n.startswith("run_")
+              and n not in ("run_load_csv", "run_validate_warehouse"))  # they read other folders
 # Jobs whose result is produced by writes inside the job; their returned frame reads a table.
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
           "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
