@@ -79,6 +79,8 @@ CASES = {
     "recover_rejected_sales": (jobs.run_recover_rejected_sales, sql.RECOVERED_SALES_SQL, False),
     "quarterly_revenue_changes": (jobs.run_quarterly_revenue_changes, sql.REVENUE_CHANGES_SQL, False),
     "quarter_restatement": (jobs.run_quarter_restatement, sql.QUARTER_RESTATEMENT_SQL, False),
+    "compare_warehouses": (jobs.run_compare_warehouses, sql.COMPARED_WAREHOUSES_SQL, False),
+    "consolidate_suppliers": (jobs.run_consolidate_suppliers, sql.CONSOLIDATED_SUPPLIERS_SQL, False),
     "upsert_sales": (jobs.run_upsert_sales, sql.UPSERT_SALES_SQL, False),
     "frequent_product_sets": (jobs.run_frequent_product_sets, sql.FREQUENT_PRODUCT_SETS_SQL, False),
     "association_rules": (jobs.run_association_rules, sql.ASSOCIATION_RULES_SQL, False),

@@ -10,6 +10,7 @@ warehouse built once per session and tables folder (:func:`warehouse_for`).
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.functions import parse_price, parse_sale_time
 from tillhouse.operators import (
-    baskets, dimensions, enrich, ingest, quality, reports, restatement, sketches, validation,
+    baskets, companies, comparison, dimensions, enrich, faulty_loads, forecast, ingest, quality, reports, restatement,
+    sketches, validation,
 )
 from tillhouse.operators.fact import fact_rows, order_months
 from tillhouse.plans.corrections import recover_rejected_sales, withdraw_load
@@ -38,6 +40,7 @@ REPORT_YEAR = 2019
 UPSERT_SPLIT_LOAD = 150
 LOADS_PER_STEP = 52
 WITHDRAWN_LOAD = 150
+FORECAST_FROM = dt.date(2023, 10, 9)
 STORED = {**SCHEMAS, "fact_sales": schemas.FACT_SALES}
 
 
@@ -448,6 +451,23 @@ def run_validate_warehouse(spark, tables_dir):
     return validation.rule_summary(spark.read.schema(broken.schema).parquet(folder))
 
 
+def run_compare_warehouses(spark, tables_dir):
+    """What the product refreshes change in a warehouse built anew: every row that differs."""
+    wh, f = warehouse_for(spark, tables_dir), feeds(spark, tables_dir)
+    root = new_run_dir(spark, "refreshed-build")
+    refreshed_products(spark, tables_dir).write.parquet(f"{root}/products")
+    new = Warehouse.create(spark, f"{root}/warehouse")
+    load_lines(new, f.txn_lines, spark.read.schema(schemas.PRODUCTS).parquet(f"{root}/products"),
+               masters_for(spark, tables_dir).customers)
+    return comparison.compare_warehouses(wh, new)
+
+
+def run_suspect_loads(spark, tables_dir):
+    """Weekly loads of a tables folder that look faulty beside the others."""
+    m = masters_for(spark, tables_dir)
+    return faulty_loads.suspect_loads(feeds(spark, tables_dir).txn_lines, m.products, m.customers)
+
+
 def run_load_reconciliation(spark, tables_dir):
     m = masters_for(spark, tables_dir)
     return load_reconciliation(feeds(spark, tables_dir).txn_lines, m.products, m.customers)
@@ -494,6 +514,19 @@ run_store_daily_revenue = _report(reports.store_daily_revenue)
 run_customer_purchase_summary = _report(reports.customer_purchase_summary)
 
 
+def run_store_demand_forecast(spark, tables_dir, first_day: dt.date = FORECAST_FROM, days: int = 84):
+    """Orders to expect per store and day, for twelve weeks."""
+    return forecast.store_demand_forecast(warehouse_for(spark, tables_dir), first_day, days)
+
+
+def run_consolidate_suppliers(spark, tables_dir):
+    """Revenue per company; the company of each supplier id is written under the work folder first."""
+    products, folder = masters_for(spark, tables_dir).products, new_run_dir(spark, "supplier-companies")
+    companies.supplier_companies(products).write.parquet(folder)
+    return companies.company_revenue(products, spark.read.schema("supplier_id bigint, company_id bigint").parquet(folder),
+                                     warehouse_for(spark, tables_dir).fact())
+
+
 def run_store_quarterly_sales_view(spark, tables_dir):
     """Register the store_quarterly_sales view and read it through SQL."""
     warehouse_for(spark, tables_dir).register_views()

@@ -613,3 +613,46 @@ SELECT f.store_name, CAST(year(oq) AS INT) AS year, CAST(quarter(oq) AS INT) AS
        CAST(coalesce(c.revenue, 0) AS DECIMAL(20,2)) AS closed_revenue, CAST(f.revenue AS DECIMAL(20,2)) AS final_revenue,
        late_sales, changed_sales
 FROM final f LEFT JOIN closed c ON c.store_name = f.store_name AND c.q = f.oq"""
+
+# Two whole builds, the second with the refreshed products, compared table by table.
+_ACCEPTED_PRODUCTS = WAREHOUSE_CTES[WAREHOUSE_CTES.index("products AS ("):WAREHOUSE_CTES.index("cust_class AS (")]
+_REFRESHED_BUILD = WAREHOUSE_CTES.replace(
+    _ACCEPTED_PRODUCTS, f"products AS ({REFRESH_CTES} SELECT * FROM refreshed),\n")
+_COMPARED = {
+    "dim_product": (["product_id"], ["product_name", "price"]),
+    "dim_customer": (["customer_id"], ["customer_name", "gender"]),
+    "dim_supplier": (["supplier_id"], ["supplier_name"]),
+    "dim_store": (["store_id"], ["store_name"]),
+    "dim_time": (["time_id"], ["transaction_date", "weekend", "time_of_day", "half_of_year", "month", "quarter", "year"]),
+    "fact_sales": (["order_id", "product_id", "customer_id"],
+                   ["supplier_id", "time_id", "store_id", "quantity", "total_sale"]),
+}
+COMPARED_WAREHOUSES_SQL = "SELECT * FROM (" + " UNION ALL ".join(f"""
+SELECT '{name}' AS table_name, [{', '.join(key)}] AS row_key,
+       CASE WHEN n.here IS NULL THEN 'removed' WHEN o.here IS NULL THEN 'added' ELSE 'changed' END AS difference,
+       CASE WHEN n.here AND o.here THEN [c FOR c IN [{', '.join(
+           f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in values)}] IF c IS NOT NULL]
+       ELSE [] END AS changed_columns
+FROM ({WAREHOUSE_CTES} SELECT *, true AS here FROM {name}) o
+FULL JOIN ({_REFRESHED_BUILD} SELECT *, true AS here FROM {name}) n USING ({', '.join(key)})"""
+    for name, (key, values) in _COMPARED.items()) + ") WHERE difference <> 'changed' OR len(changed_columns) > 0"
+
+# Supplier ids reached from each other through shared names, and their revenue.
+CONSOLIDATED_SUPPLIERS_SQL = WAREHOUSE_CTES.replace("WITH", "WITH RECURSIVE", 1) + """,
+named AS (SELECT DISTINCT supplier_id, supplier_name FROM products),
+reached AS (
+  SELECT supplier_id, supplier_id AS other FROM named
+  UNION
+  SELECT r.supplier_id, b.supplier_id FROM reached r
+  JOIN named a ON a.supplier_id = r.other JOIN named b ON b.supplier_name = a.supplier_name),
+company AS (SELECT supplier_id, min(other) AS company_id FROM reached GROUP BY supplier_id)
+SELECT company_id, list_sort(list(DISTINCT supplier_id)) AS supplier_ids,
+       list_sort(list(DISTINCT supplier_name)) AS supplier_names,
+       CAST(coalesce((SELECT sum(total_sale) FROM fact_sales f JOIN company c USING (supplier_id)
+                      WHERE c.company_id = company.company_id), 0) AS DECIMAL(20,2)) AS total_revenue
+FROM company JOIN named USING (supplier_id) GROUP BY company_id"""
+
+# First arrived lines of the sale keys, without those staged in the last day of the feed.
+SETTLED_SALES_SQL = WAREHOUSE_CTES + """
+SELECT d.* EXCLUDE (load_id) FROM dedup d JOIN txn_lines USING (ingest_seq)
+WHERE staged_at <= (SELECT max(staged_at) - INTERVAL 1 DAY FROM enriched JOIN txn_lines USING (ingest_seq))"""

@@ -1,5 +1,6 @@
 """Structured Streaming versions of the warehouse load."""
 
+from tillhouse.streaming.first_lines import first_line_stream, start_first_lines
 from tillhouse.streaming.load import (
     dedup_stream, dedup_within_watermark, dropped_lines, enrich_stream, late_line_counts, reject_stream,
     run_to_completion, staged_line_stream, start_late_line_report, start_warehouse_load,
@@ -7,7 +8,7 @@ from tillhouse.streaming.load import (
 )
 
 __all__ = [
-    "dedup_stream", "dedup_within_watermark", "dropped_lines", "enrich_stream", "late_line_counts",
-    "reject_stream", "run_to_completion", "staged_line_stream", "start_late_line_report",
-    "start_warehouse_load", "write_stream_to_table",
+    "dedup_stream", "dedup_within_watermark", "dropped_lines", "enrich_stream", "first_line_stream",
+    "late_line_counts", "reject_stream", "run_to_completion", "staged_line_stream", "start_first_lines",
+    "start_late_line_report", "start_warehouse_load", "write_stream_to_table",
 ]
