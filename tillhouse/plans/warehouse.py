@@ -1,7 +1,7 @@
 """The warehouse store and the load step every load mode shares.
 
 A :class:`Warehouse` is a folder of Parquet tables: five dimensions, the
-sales fact, the staged lines and master data if they are kept there, the
+sales fact, the staged lines, master data and customer rejects if they are kept there, the
 quarantine of rejected lines, logs of applied and withdrawn loads and the counts of every load.  :func:`load_lines` applies one batch of staged lines:
 it classifies them against master data, appends the rejects to the quarantine,
 adds new dimension keys (dimensions before the fact), then merges the batch
@@ -43,6 +43,7 @@ from tillhouse.sources.feeds import spread
 
 QUARANTINE = StructType(list(schemas.TXN_LINES.fields[:6])
                         + [StructField("reason", schemas.StringType(), True)])
+CUSTOMER_REJECTS = StructType([*schemas.CUSTOMER_FEED.fields, StructField("reason", StringType(), True)])
 LOAD_LOG = StructType([StructField("load_id", IntegerType(), True),
                        StructField("applied_at", TimestampType(), True)])
 WITHDRAWN_LOADS = StructType([StructField("load_id", IntegerType(), True),
@@ -83,6 +84,7 @@ SCHEMAS = {
     "load_counts": LOAD_COUNTS, "fact_log": FACT_LOG, "withdrawn_loads": WITHDRAWN_LOADS,
     "recovered_sales": RECOVERED_SALES, "revenue_changes": REVENUE_CHANGES, "quarterly_revenue": QUARTERLY_REVENUE,
     "transactions": schemas.TXN_LINES, "products": schemas.PRODUCTS, "customers": schemas.CUSTOMERS,
+    "customer_rejects": CUSTOMER_REJECTS,
 }
 FACT_STORED = StructType(list(schemas.FACT_SALES.fields)
                          + [StructField(PARTITION_COLUMN, IntegerType(), True)])
