@@ -2,6 +2,7 @@
 
 import pytest
 
+from tillhouse.operators.validation import broken_rows
 from tillhouse.plans import jobs
 
 JOBS = sorted(n for n in dir(jobs) if n.startswith("run_")
@@ -42,3 +43,9 @@ def test_reports_read_only_needed_columns(spark, small_dir):
     for line in fact_scans:
         columns = line.split("FileScan parquet [")[1].split("]")[0]
         assert "quantity" not in columns and "customer_id" not in columns
+
+
+def test_only_rows_that_break_a_rule_become_text(spark, small_dir):
+    products = jobs.warehouse_for(spark, small_dir).read("dim_product")
+    above, below = physical_plan(broken_rows({"dim_product": products})).lower().split("join", 1)
+    assert "json" in above and "json" not in below

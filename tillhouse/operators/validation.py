@@ -44,7 +44,7 @@ def broken_rows(tables: dict[str, DataFrame]) -> DataFrame:
 def _broken(name: str, table: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     key = KEYS[name]
     rules = column_rules(table)
-    checked = table.withColumn("row", F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    checked = table
     repeated = table.dropna(subset=key).groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     checked = checked.join(repeated.select(*key, F.lit(True).alias("repeated")), key, "left")
     rules.append((", ".join(key), "unique_key", F.col("repeated").isNotNull()))
@@ -56,7 +56,10 @@ def _broken(name: str, table: DataFrame, tables: dict[str, DataFrame]) -> DataFr
     found = F.array_compact(F.array(*[
         F.when(broken, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
         for column, rule, broken in rules]))
-    return checked.select(F.lit(name).alias("table_name"), F.inline(found), "row")
+    # Few rows break a rule: only those become text, after the joins.
+    broken = checked.withColumn("found", found).where(F.size("found") > 0)
+    row = F.to_json(F.struct(*table.columns), {"ignoreNullFields": "false"})
+    return broken.select(F.lit(name).alias("table_name"), F.inline("found"), row.alias("row"))
 
 
 def rule_summary(broken: DataFrame) -> DataFrame:
