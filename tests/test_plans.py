@@ -3,7 +3,7 @@
 import pytest
 
 from tillhouse.operators.validation import broken_rows
-from tillhouse.plans import jobs
+from tillhouse.plans import jobs, warehouse
 
 JOBS = sorted(n for n in dir(jobs) if n.startswith("run_")
               and n not in ("run_load_csv", "run_validate_warehouse"))  # they read other folders
@@ -49,3 +49,16 @@ def test_only_rows_that_break_a_rule_become_text(spark, small_dir):
     products = jobs.warehouse_for(spark, small_dir).read("dim_product")
     above, below = physical_plan(broken_rows({"dim_product": products})).lower().split("join", 1)
     assert "json" in above and "json" not in below
+
+
+def test_lines_move_before_the_product_names_join_them(spark, small_dir):
+    plan = physical_plan(jobs.run_enriched_transactions(spark, small_dir))
+    assert 0 < plan.index("Join [product_id") < plan.index("Join [customer_id")
+
+
+def test_order_times_are_worked_out_once(spark, small_dir, monkeypatch):
+    kept = []
+    months = warehouse.batch_months
+    monkeypatch.setattr(warehouse, "batch_months", lambda times: kept.append(times.storageLevel.useMemory) or months(times))
+    jobs.build(spark, small_dir)
+    assert kept == [True]

@@ -41,7 +41,8 @@ def classify_lines(lines: DataFrame, products: DataFrame, customers: DataFrame,
     cust = customers.select("customer_id", "customer_name", F.lit(True).alias("_has_customer"))
     parsed = lines.select(*PAYLOAD, *[c for c in lines.columns if c not in PAYLOAD],
                           parse_time(F.col("transaction_date")).alias("sale_ts"))
-    joined = parsed.join(prod, "product_id", "left").join(cust, "customer_id", "left")
+    # Customers first: the three names of a product needn't move with the lines to a second join.
+    joined = parsed.join(cust, "customer_id", "left").join(prod, "product_id", "left")
     missing_product = F.col("_has_product").isNull()
     missing_customer = F.col("_has_customer").isNull()
     amount = F.col("quantity").cast("decimal(10,0)") * F.col("price")

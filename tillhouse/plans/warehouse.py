@@ -330,7 +330,7 @@ def load_lines(wh: Warehouse, lines: DataFrame, products: DataFrame, customers:
     this warehouse follow the load.
     """
     counts = LoadCounts()
-    months = None
+    times = months = None
     # Only what the tables store is kept between the steps, no names.
     carried = [*PAYLOAD, "status", "reason", "sale_ts", "supplier_id", "store_id", "total_sale",
                *(["load_id"] if per_load else [])]
@@ -358,6 +358,8 @@ def load_lines(wh: Warehouse, lines: DataFrame, products: DataFrame, customers:
         else:
             kept = first_values(loadable, SALE_KEY, stored, F.col("ingest_seq"))
             times = dims.order_times(loadable)
+        # The time dimension and the months both come from the orders' times.
+        times.persist()
 
         if master_dims:
             counts.products_loaded = _append_new(wh, "dim_product", dims.dim_product(products))
@@ -386,6 +388,7 @@ def load_lines(wh: Warehouse, lines: DataFrame, products: DataFrame, customers:
             wh.register_views()
     finally:
         classified.unpersist()
-        if months is not None:
-            months.unpersist()
+        for derived in (times, months):
+            if derived is not None:
+                derived.unpersist()
     return counts
