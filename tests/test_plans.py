@@ -62,3 +62,9 @@ def test_order_times_are_worked_out_once(spark, small_dir, monkeypatch):
     monkeypatch.setattr(warehouse, "batch_months", lambda times: kept.append(times.storageLevel.useMemory) or months(times))
     jobs.build(spark, small_dir)
     assert kept == [True]
+
+
+def test_wide_sales_join_the_longest_dimensions_first(spark, small_dir):
+    plan = physical_plan(jobs.run_wide_sales(spark, small_dir))
+    joins = [plan.index(f"Join [{key}") for key in ("store_id", "supplier_id", "product_id", "customer_id", "time_id")]
+    assert joins == sorted(joins)

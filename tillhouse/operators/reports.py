@@ -61,12 +61,13 @@ def sales_in_year(wh, year: int = 2019) -> DataFrame:
 def wide_sales(wh) -> DataFrame:
     """Every fact row with the attributes of all five dimensions."""
     f = _fact(wh)
-    return (f.join(wh.read("dim_product"), "product_id")
+    # The longest dimensions first, while the rows that move are still short.
+    return (f.join(_times(wh, "transaction_date", "year", "quarter", "month", "weekend"),
+                   "time_id")
              .join(wh.read("dim_customer"), "customer_id")
+             .join(wh.read("dim_product"), "product_id")
              .join(wh.read("dim_supplier"), "supplier_id")
              .join(wh.read("dim_store"), "store_id")
-             .join(_times(wh, "transaction_date", "year", "quarter", "month", "weekend"),
-                   "time_id")
              .select("order_id", "product_id", "customer_id", "quantity", "total_sale",
                      "product_name", "price", "customer_name", "gender", "supplier_name",
                      "store_name", "transaction_date", "year", "quarter", "month", "weekend"))
