@@ -20,6 +20,7 @@ arrived first (lowest ``ingest_seq``); later lines never add to or replace it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ from tillhouse.schemas import ENRICHED, PAYLOAD, SALE_KEY
 
 # Largest absolute amount a decimal(10,2) holds is just under this bound.
 AMOUNT_LIMIT = 100_000_000
+# More than any two values of ingest_seq differ by.
+LOAD_STEP = Decimal(10) ** 20
 ENRICHED_COLUMNS = [f.name for f in ENRICHED.fields]
 
 
@@ -105,6 +108,15 @@ def first_values(df: DataFrame, key: list[str], columns: list[str], order) -> Da
     return df.groupBy(*key).agg(*[F.min_by(c, order).alias(c) for c in columns])
 
 
+def load_order(load: Column) -> Column:
+    """A number that orders lines by ``load``, then by arrival.
+
+    A struct would order them too, but Spark must sort all rows to aggregate by one;
+    by a number it aggregates with hashing alone.
+    """
+    return load * F.lit(LOAD_STEP) + F.coalesce("ingest_seq", F.lit(-1 << 63))
+
+
 def dedup_sales(enriched: DataFrame) -> DataFrame:
     """One enriched row per sale key: the first arrived."""
     return first_per_key(enriched, SALE_KEY)

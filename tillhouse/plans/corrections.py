@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import parse_any_sale_time
 from tillhouse.operators import dimensions as dims
-from tillhouse.operators.enrich import classify_lines, first_values
+from tillhouse.operators.enrich import classify_lines, first_values, load_order
 from tillhouse.operators.fact import (
     FACT_COLUMNS, PARTITION_COLUMN, batch_months, month_key, order_months,
 )
@@ -44,7 +44,9 @@ def withdraw_load(wh: Warehouse, load_id: int, staged: DataFrame, products: Data
     # Lines that count are those of the other applied loads.
     applied = wh.applied_loads().select("load_id").distinct().join(
         wh.read("withdrawn_loads").select("load_id"), "load_id", "left_anti")
-    orders = gone.select("order_id").distinct()
+    # Kept and counted, so that Spark knows how few they are and leaves the other lines where they lie.
+    orders = gone.select("order_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    orders.count()
     lines = staged.join(orders, "order_id", "left_semi").join(
         applied.withColumn("applied", F.lit(True)), "load_id", "left").where(
         F.col("applied") | (F.col("load_id") == load_id))
@@ -59,7 +61,7 @@ def withdraw_load(wh: Warehouse, load_id: int, staged: DataFrame, products: Data
             kept = wh.read("dim_time").join(times.select(F.col("order_id").alias("time_id")), "time_id", "left_anti")
             wh.replace("dim_time", kept.unionByName(dims.dim_time(times.where("sale_ts IS NOT NULL"))))
         if months:
-            latest = F.when(other, F.struct((-F.col("load_id")).alias("l"), F.col("ingest_seq").alias("s")))
+            latest = F.when(other, load_order(-F.col("load_id")))
             touched = loadable.join(loadable.where(~other).select(*SALE_KEY).distinct(), SALE_KEY, "left_semi")
             amounts = first_values(touched, SALE_KEY, list(AMOUNTS), latest)
             wh.write_fact(_corrected_sales(wh.fact_stored(months), amounts, times), replaces=True, emptied=months)
@@ -67,6 +69,7 @@ def withdraw_load(wh: Warehouse, load_id: int, staged: DataFrame, products: Data
         times.unpersist()
     finally:
         loadable.unpersist()
+        orders.unpersist()
     quarantine = wh.read("quarantine")
     if not quarantine.join(gone, "ingest_seq", "left_semi").isEmpty():
         wh.replace("quarantine", quarantine.join(gone.select("ingest_seq"), "ingest_seq", "left_anti")
@@ -75,7 +78,7 @@ def withdraw_load(wh: Warehouse, load_id: int, staged: DataFrame, products: Data
 
 def _corrected_times(loadable: DataFrame, load_id: int) -> DataFrame:
     """``order_id, sale_ts`` of the orders that a load brought first, from their other lines; null if they have none."""
-    place = F.struct(F.col("load_id").alias("l"), F.col("ingest_seq").alias("s"))
+    place = load_order(F.col("load_id"))
     return (loadable.groupBy("order_id")
             .agg(F.min_by("load_id", place).alias("first_load"),
                  F.min_by("sale_ts", F.when(F.col("load_id") != load_id, place)).alias("sale_ts"))

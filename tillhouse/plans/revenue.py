@@ -18,9 +18,11 @@ QUARTER = ("store_name", "year", "quarter")
 
 
 def _quarters(sales: DataFrame, wh) -> DataFrame:
-    """Sales rows (``order_id``, ``store_id``) with the name of their store and the quarter of their order."""
-    times = wh.read("dim_time").select(F.col("time_id").alias("order_id"), "year", "quarter")
-    return sales.join(times, "order_id").join(wh.read("dim_store"), "store_id")
+    """Sales rows (``sale_month``, ``store_id``) with the name of their store and the quarter of their order."""
+    month = F.col("sale_month") % 100
+    return sales.withColumns({
+        "year": F.floor(F.col("sale_month") / 100).cast("int"), "quarter": F.ceil(month / 3).cast("int"),
+    }).join(wh.read("dim_store"), "store_id")
 
 
 def _sum(amount: str | Column) -> Column:
@@ -42,7 +44,8 @@ def record_changes(wh, loadable: DataFrame, months: DataFrame) -> None:
     known = sales.join(stored, SALE_KEY, "left").select(
         "load_id", "order_id", "amount", F.coalesce("store_id", F.first("new_store").over(in_order)).alias("store_id"),
         F.coalesce(F.lag("amount").over(in_order), "stored").alias("before"))
-    changed = _quarters(known.where("before IS NULL OR before <> amount"), wh)
+    changed = _quarters(known.where("before IS NULL OR before <> amount").join(
+        months.withColumnRenamed("time_id", "order_id"), "order_id"), wh)
     rows = changed.groupBy("load_id", *QUARTER).agg(
         F.count_if(F.col("before").isNull()).alias("new_sales"),
         F.count_if(F.col("before").isNotNull()).alias("corrected_sales"),
@@ -74,7 +77,7 @@ def book_difference(wh, load_id: int) -> None:
     """
     if wh.read("revenue_changes").isEmpty():
         return
-    actual = _quarters(wh.fact(), wh).groupBy(*QUARTER).agg(
+    actual = _quarters(wh.fact_stored(), wh).groupBy(*QUARTER).agg(
         F.count(F.lit(1)).alias("actual_sales"), _sum("total_sale").alias("actual"))
     zero = F.lit(0)
     more = actual.join(_totals(revenue_changes(wh)), [*QUARTER], "full_outer").select(

@@ -31,7 +31,7 @@ from pyspark.sql.types import (
 
 from tillhouse import schemas
 from tillhouse.operators import dimensions as dims
-from tillhouse.operators.enrich import classify_lines, first_values, rejected_lines
+from tillhouse.operators.enrich import classify_lines, first_values, load_order, rejected_lines
 from tillhouse.operators.fact import (
     FACT_COLUMNS, PARTITION_COLUMN, batch_months, fact_rows, merge_sales, new_sales,
     order_months,
@@ -150,7 +150,7 @@ class Warehouse:
         other = Warehouse.create(self.spark, root)
         with ThreadPoolExecutor(len(SCHEMAS)) as pool:
             list(pool.map(lambda name: other.append(name, self.read(name)), [n for n in SCHEMAS if n != "fact_log"]))
-        other.write_fact(self.fact_stored(), replaces=False)
+        other.write_fact(self.fact_stored(), replaces=False, by_month=True)
         return other
 
     def read(self, name: str) -> DataFrame:
@@ -181,16 +181,19 @@ class Warehouse:
         return (self.spark.read.schema(FACT_STORED).option("basePath", self.path("fact_sales"))
                 .parquet(*paths).select(*FACT_COLUMNS, PARTITION_COLUMN))
 
-    def write_fact(self, rows: DataFrame, replaces: bool, emptied: list[int] | None = None) -> None:
+    def write_fact(self, rows: DataFrame, replaces: bool, emptied: list[int] | None = None,
+                   by_month: bool = False) -> None:
         """Write months of the fact as a new version, then make it current.
 
         Months in ``emptied`` that have no rows any more lose their files.
+        ``by_month`` is for rows read from a fact, which lie by month already and need not move.
         Files that the merge before this one replaced are removed, if this
         object wrote them: readers opened since then never use them.
         """
         version = uuid.uuid4().hex[:12]
         folder = f"{self.path('fact_sales')}/version={version}"
-        rows.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(folder)
+        placed = rows if by_month else rows.hint("rebalance", PARTITION_COLUMN)
+        placed.write.partitionBy(PARTITION_COLUMN).parquet(folder)
         self._written.add(version)
         months = [int(name.partition("=")[2]) for name in list_folder(self.spark, folder)
                   if name.startswith(f"{PARTITION_COLUMN}=")]
@@ -350,11 +353,8 @@ def load_lines(wh: Warehouse, lines: DataFrame, products: DataFrame, customers:
         loadable = classified.filter(F.col("status") == "loadable")
         stored = ["supplier_id", "store_id", "quantity", "total_sale"]
         if per_load:
-            first_line = F.struct(F.col("load_id").alias("l"), F.col("ingest_seq").alias("s"))
-            last_load = F.struct((-F.col("load_id")).alias("l"), F.col("ingest_seq").alias("s"))
-            kept = first_values(loadable, SALE_KEY, stored, last_load)
-            times = (loadable.groupBy("order_id")
-                     .agg(F.min_by("sale_ts", first_line).alias("sale_ts")))
+            kept = first_values(loadable, SALE_KEY, stored, load_order(-F.col("load_id")))
+            times = first_values(loadable, ["order_id"], ["sale_ts"], load_order(F.col("load_id")))
         else:
             kept = first_values(loadable, SALE_KEY, stored, F.col("ingest_seq"))
             times = dims.order_times(loadable)
