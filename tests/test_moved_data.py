@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.enrich import first_values, load_order
 from tillhouse.plans import jobs
-from tillhouse.session import new_run_dir
+from tillhouse.session import SQL_SETTINGS, configure, new_run_dir
 
 
 def test_lines_are_ordered_by_load_then_arrival_without_sorting(spark):
@@ -29,3 +29,11 @@ def test_a_copied_fact_is_not_dealt_out_anew(spark, small_dir, monkeypatch):
     copy = wh.copy(new_run_dir(spark, f"copy-{uuid.uuid4().hex[:6]}"))
     assert not dealt
     assert copy.fact().exceptAll(wh.fact()).isEmpty() and copy.fact().count() == wh.fact().count()
+
+
+def test_masters_of_medium_size_are_sent_to_the_lines_unless_set_otherwise(spark):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    session = spark.newSession()
+    assert configure(session).conf.get(name) == SQL_SETTINGS[name]
+    session.conf.set(name, "-1")
+    assert configure(session).conf.get(name) == "-1"
