@@ -68,3 +68,10 @@ def test_wide_sales_join_the_longest_dimensions_first(spark, small_dir):
     plan = physical_plan(jobs.run_wide_sales(spark, small_dir))
     joins = [plan.index(f"Join [{key}") for key in ("store_id", "supplier_id", "product_id", "customer_id", "time_id")]
     assert joins == sorted(joins)
+
+
+def test_the_first_load_compares_no_keys(spark, small_dir, monkeypatch):
+    compared = []
+    monkeypatch.setattr(warehouse, "new_sales", lambda stored, incoming: compared.append(1) or incoming)
+    jobs.build(spark, small_dir)
+    assert not compared

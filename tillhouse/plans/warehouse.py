@@ -297,9 +297,11 @@ def merge_into_fact(wh: Warehouse, incoming: DataFrame, insert_only: bool,
     if not touched:
         return 0, 0
     existing = wh.fact_stored(touched)
-    if insert_only or existing.isEmpty():
+    none_stored = existing.isEmpty()
+    if insert_only or none_stored:
         observed = Observation("fact_inserted")
-        fresh = new_sales(existing, incoming)
+        # Comparing keys with an empty table would still move every row.
+        fresh = incoming if none_stored else new_sales(existing, incoming)
         wh.write_fact(fresh.observe(observed, F.count(F.lit(1)).alias("n")), replaces=False)
         inserted = _metrics(observed, fresh, ("n",))["n"]
         wh.merge_folders()
