@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.enrich import first_values, load_order
 from tillhouse.plans import jobs
+from tillhouse.plans.erasure import erase_customers
 from tillhouse.session import SQL_SETTINGS, configure, new_run_dir
 
 
@@ -21,12 +22,13 @@ def test_lines_are_ordered_by_load_then_arrival_without_sorting(spark):
     assert "SortAggregate" not in first._jdf.queryExecution().executedPlan().toString()
 
 
-def test_a_copied_fact_is_not_dealt_out_anew(spark, small_dir, monkeypatch):
+def test_copied_and_erased_facts_are_not_dealt_out_anew(spark, small_dir, monkeypatch):
     wh = jobs.warehouse_for(spark, small_dir)
     dealt, frame = [], type(spark.range(1))
     hint = frame.hint
     monkeypatch.setattr(frame, "hint", lambda self, name, *rest: dealt.append(name) or hint(self, name, *rest))
     copy = wh.copy(new_run_dir(spark, f"copy-{uuid.uuid4().hex[:6]}"))
+    erase_customers(copy, spark.createDataFrame([(1_000_007,)], "customer_id bigint"), new_run_dir(spark, "erased"))
     assert not dealt
     assert copy.fact().exceptAll(wh.fact()).isEmpty() and copy.fact().count() == wh.fact().count()
 

@@ -53,7 +53,8 @@ def erase_customers(wh: Warehouse, persons: DataFrame, root: str) -> Warehouse:
         new = Warehouse.create(wh.spark, root)
         with ThreadPoolExecutor(4) as pool:
             list(pool.map(lambda name: new.append(name, erased(wh.read(name))), [n for n in SCHEMAS if n != "fact_log"]))
-        new.write_fact(erased(wh.fact_stored()), replaces=False)
+        # The list of persons is short beside the sales: it goes to them, and they stay by month.
+        new.write_fact(erased(wh.fact_stored()), replaces=False, by_month=True)
     finally:
         remove_folder(wh.spark, folder)
     return new
