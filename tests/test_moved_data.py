@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from tests.feeds import write_feeds
+from tillhouse.operators import dimensions
 from tillhouse.operators.enrich import first_values, load_order
 from tillhouse.plans import jobs
 from tillhouse.plans.erasure import erase_customers
@@ -39,3 +41,20 @@ def test_masters_of_medium_size_are_sent_to_the_lines_unless_set_otherwise(spark
     assert configure(session).conf.get(name) == SQL_SETTINGS[name]
     session.conf.set(name, "-1")
     assert configure(session).conf.get(name) == "-1"
+
+
+def test_a_first_load_compares_no_keys_and_keeps_time_texts_of_rejects_only(spark, monkeypatch):
+    compared, kept, frame = [], [], type(spark.range(1))
+    insert, persist = dimensions.insert_if_absent, frame.persist
+    monkeypatch.setattr(dimensions, "insert_if_absent", lambda *a: compared.append(a[2]) or insert(*a))
+
+    def keep(self, *level):
+        if "reason" in self.columns:
+            kept.extend(self.where("transaction_date IS NOT NULL").select("status").distinct().collect())
+        return persist(self, *level)
+
+    monkeypatch.setattr(frame, "persist", keep)
+    folder = write_feeds(spark)
+    wh, _ = jobs.build(spark, folder)
+    assert not compared and [r.status for r in kept] == ["rejected"]
+    assert {r.transaction_date for r in wh.read("quarantine").collect()} >= {"2/30/2019 9:05", "6/30/2019 12:00"}

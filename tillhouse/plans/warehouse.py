@@ -275,8 +275,9 @@ def _metrics(observation: Observation, written: DataFrame, names: tuple[str, ...
 
 def _append_new(wh: Warehouse, name: str, incoming: DataFrame) -> int:
     """Append rows whose key the table lacks; returns how many were added."""
-    key = DIM_KEYS.get(name, "ingest_seq")
-    fresh = dims.insert_if_absent(wh.read(name), incoming, key)
+    key, stored = DIM_KEYS.get(name, "ingest_seq"), wh.read(name)
+    # Comparing keys with an empty table would still move every row.
+    fresh = incoming if stored.isEmpty() else dims.insert_if_absent(stored, incoming, key)
     observed = Observation(f"{name}_added")
     wh.append(name, fresh.observe(observed, F.count(F.lit(1)).alias("n")))
     return _metrics(observed, fresh, ("n",))["n"]
@@ -336,11 +337,12 @@ def load_lines(wh: Warehouse, lines: DataFrame, products: DataFrame, customers:
     """
     counts = LoadCounts()
     times = months = None
-    # Only what the tables store is kept between the steps, no names.
+    # Only what the tables store is kept between the steps: no names, and the text of a time only for the quarantine.
     carried = [*PAYLOAD, "status", "reason", "sale_ts", "supplier_id", "store_id", "total_sale",
                *(["load_id"] if per_load else [])]
-    classified = (classify_lines(spread(lines), products, customers).select(*carried)
-                  .persist(StorageLevel.MEMORY_AND_DISK))
+    rejected_text = F.when(F.col("status") == "rejected", F.col("transaction_date"))
+    classified = (classify_lines(spread(lines), products, customers).withColumn("transaction_date", rejected_text)
+                  .select(*carried).persist(StorageLevel.MEMORY_AND_DISK))
     try:
         _append_new(wh, "quarantine", rejected_lines(classified))
         # One pass over the persisted lines for the status counts.
