@@ -58,3 +58,11 @@ def test_a_first_load_compares_no_keys_and_keeps_time_texts_of_rejects_only(spar
     wh, _ = jobs.build(spark, folder)
     assert not compared and [r.status for r in kept] == ["rejected"]
     assert {r.transaction_date for r in wh.read("quarantine").collect()} >= {"2/30/2019 9:05", "6/30/2019 12:00"}
+
+
+def test_lines_kept_between_steps_are_not_compressed_unless_set_otherwise(spark):
+    name = "spark.sql.inMemoryColumnarStorage.compressed"
+    session = spark.newSession()
+    assert configure(session).conf.get(name) == "false"
+    session.conf.set(name, "true")
+    assert configure(session).conf.get(name) == "true"
